@@ -87,10 +87,9 @@ def conflicting_ids(accepted: DataFrame) -> DataFrame:
 
 def prune_catalog(catalog: DataFrame, ids: DataFrame, max_rows: int = BROADCAST_ID_ROWS) -> DataFrame:
     """Catalog rows whose id is in ``ids``; a broadcast semi-join when the id set is small."""
-    id_set = ids.select("id").distinct()
-    if id_set.count() <= max_rows:
-        return catalog.join(F.broadcast(id_set), "id", "left_semi")
-    return catalog.join(id_set, "id", "left_semi")
+    from contentlens.operators.ranking import checked_broadcast
+
+    return catalog.join(checked_broadcast(ids.select("id").distinct(), max_rows), "id", "left_semi")
 
 
 def _same(a: str, b: str) -> Column:

@@ -21,6 +21,16 @@ from contentlens.functions.dates import ts_lit
 TOP_K_LIMIT = 10_000
 
 
+def checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The rows are cached first so the count and the join that follows share one
+    computation (a lost executor only recomputes its cached blocks from lineage).
+    """
+    cached = df.cache()
+    return F.broadcast(cached) if cached.count() <= max_rows else cached
+
+
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 

@@ -58,8 +58,13 @@ def dedupe_incoming(accepted: DataFrame, on_conflict: str = "fail") -> DataFrame
     An id arriving with two different contents is a conflict.  ``on_conflict='fail'``
     fails the job when the rows are computed (``raise_error`` inside the plan, so no
     driver round trip); ``'reject'`` drops every copy of such ids; ``'flag'`` keeps one
-    copy per distinct content and adds ``conflict``.
+    copy per distinct content and adds ``conflict``; ``'latest'`` keeps the content of
+    the latest fetched page (a ``max_by`` aggregate, combined map-side).
     """
+    if on_conflict == "latest":
+        order = F.struct("fetched_at", "page_id", "position")
+        latest = accepted.groupBy("id").agg(F.max_by(F.struct("source_id", *CONTENT_COLUMNS), order).alias("_w"))
+        return latest.select("id", "_w.*")
     distinct = accepted.select("id", "source_id", *CONTENT_COLUMNS).dropDuplicates(["id", *CONTENT_COLUMNS])
     n = F.count("*").over(Window.partitionBy("id"))
     counted = distinct.withColumn("_versions", n)

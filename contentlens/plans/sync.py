@@ -106,15 +106,36 @@ def run_sync(
 ) -> SyncResult:
     """Run one sync batch and write all its outputs under ``out_dir`` (keyed by batch id).
 
-    Outputs: ``rejects`` (quarantine), ``changes`` (the materialised change set),
-    ``catalog`` (the new catalog, decoded metrics), and, under ``audit_dir`` (default
-    ``out_dir/audit``), ``change_log`` and ``sync_runs`` partitioned by ``sync_batch_id``
-    plus ``events`` partitioned by destination.  Empty input records nothing.  A conflict
-    writes only a failed run row and raises :class:`SyncConflict`.
+    Outputs: ``ingested`` and ``rejects`` (quarantine), ``changes`` (the materialised
+    change set), ``catalog`` (the new catalog, decoded metrics), and, under
+    ``audit_dir`` (default ``out_dir/audit``), ``change_log`` and ``sync_runs``
+    partitioned by ``sync_batch_id`` plus ``events`` partitioned by destination.  Empty
+    input records nothing.  A conflict writes only a failed run row and raises
+    :class:`SyncConflict`.
+    """
+    ingested = I.ingest_both(json_pages, xml_pages, as_of)
+    return sync_ingested(spark, ingested, catalog, out_dir, batch_id, as_of, audit_dir)
+
+
+def sync_ingested(
+    spark: SparkSession,
+    ingested: DataFrame,
+    catalog: DataFrame,
+    out_dir: str,
+    batch_id: str = DEFAULT_BATCH_ID,
+    as_of: dt.datetime | str = AS_OF,
+    audit_dir: str | None = None,
+    on_conflict: str = "fail",
+    catalog_path: str | None = None,
+) -> SyncResult:
+    """The sync of already-ingested feed rows against ``catalog`` (see :func:`run_sync`).
+
+    ``on_conflict='latest'`` resolves an id arriving with two contents by the latest
+    fetched page instead of failing, as a stream does within one micro-batch.
+    ``catalog_path`` overrides where the new catalog is written.
     """
     started = time.monotonic()
     audit_dir = audit_dir or os.path.join(out_dir, "audit")
-    ingested = I.ingest_both(json_pages, xml_pages, as_of)
     ingest_path = sinks.write_table(ingested, os.path.join(out_dir, "ingested"))
     ingested = spark.read.parquet(ingest_path)
     rejects = I.split_rejects(ingested)
@@ -129,15 +150,16 @@ def run_sync(
         sinks.write_table(row, os.path.join(audit_dir, "sync_runs"), ["sync_batch_id"])
         return spark.read.parquet(os.path.join(audit_dir, "sync_runs")).where(F.col("sync_batch_id") == batch_id)
 
-    if not C.conflicting_ids(accepted).isEmpty():
+    if on_conflict == "fail" and not C.conflicting_ids(accepted).isEmpty():
         _run_row(None, False)
         raise SyncConflict(f"sync batch {batch_id}: an id arrived with two different contents")
 
-    changes_path = sinks.write_table(plan_changes(ingested, catalog, as_of), os.path.join(out_dir, "changes"))
+    changes = plan_changes(ingested, catalog, as_of, on_conflict=on_conflict)
+    changes_path = sinks.write_table(changes, os.path.join(out_dir, "changes"))
     changes = spark.read.parquet(changes_path)
 
     new_catalog = M.upsert_catalog(catalog, changes, as_of).select(*CATALOG_COLUMNS)
-    catalog_path = sinks.write_table(new_catalog, os.path.join(out_dir, "catalog"))
+    catalog_path = sinks.write_table(new_catalog, catalog_path or os.path.join(out_dir, "catalog"))
 
     log = C.build_change_log(changes, batch_id, as_of)
     sinks.write_table(log, os.path.join(audit_dir, "change_log"), ["sync_batch_id"])
@@ -148,7 +170,7 @@ def run_sync(
         *E.BATCH_EVENT_COLUMNS,
     )
     routed = E.route_events(event_rows.drop("n_ids"), E.build_item_events(changes, batch_id, as_of).limit(0))
-    sinks.write_events(routed, audit_dir)
+    sinks.write_events(routed, audit_dir, batch_id)
 
     run = _run_row(changes, True)
     return SyncResult(

@@ -44,3 +44,29 @@ def state_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str, key: str | None = None) -> str:
     """A folder for one job run under the state root; ``key`` makes reruns land in the same place."""
     return os.path.join(state_root(spark), job, key or uuid.uuid4().hex)
+
+
+def _fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or an object store alike)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]

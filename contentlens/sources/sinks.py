@@ -78,9 +78,16 @@ def write_canonical_envelopes(items: DataFrame, path: str, items_per_envelope: i
     return path
 
 
-def write_events(routed: DataFrame, root: str) -> str:
-    """Accepted events as JSON lines, one folder per destination (idempotent per event id)."""
-    routed.where(F.col("accepted")).dropDuplicates(["event_id"]).select("destination", "event_id", "value").write.mode(
-        "overwrite"
-    ).partitionBy("destination").option("partitionOverwriteMode", "dynamic").parquet(os.path.join(root, "events"))
+def write_events(routed: DataFrame, root: str, run_key: str = "all") -> str:
+    """Accepted events as JSON values, one folder per destination and run.
+
+    Each distinct event id is written once.  Folders are keyed by destination and by
+    ``run_key`` (a sync batch id), and a rerun replaces only its own folders, so
+    replaying a run never duplicates its events nor removes another run's.
+    """
+    routed.where(F.col("accepted")).dropDuplicates(["event_id"]).select(
+        "destination", F.lit(run_key).alias("run"), "event_id", "value"
+    ).write.mode("overwrite").partitionBy("destination", "run").option(
+        "partitionOverwriteMode", "dynamic"
+    ).parquet(os.path.join(root, "events"))
     return root

@@ -56,22 +56,26 @@ def _common_rules(as_of: dt.datetime | str) -> list[tuple[Column, str]]:
     ]
 
 
-VIDEO_RULES = [
-    (F.col("views") >= 0, "Views: must not be negative"),
-    (F.col("likes") >= 0, "Likes: must not be negative"),
-    (F.col("duration_seconds") > 0, "Duration: must be greater than zero"),
-]
-ARTICLE_RULES = [
-    (F.col("reading_time_minutes") > 0, "ReadingTime: must be greater than zero"),
-    (F.col("reactions") >= 0, "Reactions: must not be negative"),
-    (F.col("comments") >= 0, "Comments: must not be negative"),
-]
+def _video_rules() -> list[tuple[Column, str]]:
+    return [
+        (F.col("views") >= 0, "Views: must not be negative"),
+        (F.col("likes") >= 0, "Likes: must not be negative"),
+        (F.col("duration_seconds") > 0, "Duration: must be greater than zero"),
+    ]
+
+
+def _article_rules() -> list[tuple[Column, str]]:
+    return [
+        (F.col("reading_time_minutes") > 0, "ReadingTime: must be greater than zero"),
+        (F.col("reactions") >= 0, "Reactions: must not be negative"),
+        (F.col("comments") >= 0, "Comments: must not be negative"),
+    ]
 
 
 def _finish(rows: DataFrame, as_of: dt.datetime | str) -> DataFrame:
     """rows carry ``page_ok`` and ``_mapping``; add errors, stage, accepted, error_count."""
-    video_errors = _errors(_common_rules(as_of) + VIDEO_RULES)
-    article_errors = _errors(_common_rules(as_of) + ARTICLE_RULES)
+    video_errors = _errors(_common_rules(as_of) + _video_rules())
+    article_errors = _errors(_common_rules(as_of) + _article_rules())
     stage = (
         F.when(~F.col("page_ok"), F.lit("feed"))
         .when(F.col("_mapping").isNotNull(), F.lit("mapping"))

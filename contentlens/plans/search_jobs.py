@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.config import AS_OF
+from contentlens.plans.catalog_jobs import DECODED_CATALOG_SQL
 from contentlens.operators import events as E
 from contentlens.operators import index as IX
 from contentlens.operators import merge as M
@@ -193,3 +194,161 @@ def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = E.route_events(load_table(spark, data_dir, "batch_events"), load_table(spark, data_dir, "item_events"))
     sinks.write_events(routed, run_folder(spark, "write_events", "latest"))
     return routed.select("event_id", "kind", "destination", "accepted")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating the results of the jobs above over the raw tables, used by the tests.
+
+
+_AS_OF_SQL = "TIMESTAMPTZ '2024-03-31 02:00:00+00'"
+_TTL_CUTOFF_SQL = "TIMESTAMPTZ '2024-03-30 02:00:00+00'"
+_TOKEN_RE = r"'[\p{L}\p{N}]+'"
+_BLANK = r"regexp_matches(coalesce({0}, ''), '^\s*$')"
+
+FILTER_CONTENT_SQL = """SELECT id, type, title, score, published_at FROM content_catalog
+WHERE type = 'video' AND score >= 10 AND score <= 100"""
+
+BROWSE_SQL = """WITH ranked AS (
+  SELECT row_number() OVER (ORDER BY score DESC NULLS LAST, published_at DESC NULLS LAST, id) AS position,
+         id, title, type, score, published_at, categories, source_provider FROM content_catalog)
+SELECT *, (SELECT count(*) FROM content_catalog) AS total FROM ranked WHERE position <= 20"""
+
+_LIVE_SQL = f"""live AS (SELECT * FROM serving_rows
+  WHERE refreshed_at > {_TTL_CUTOFF_SQL} AND score IS NOT NULL AND CAST(score AS VARCHAR) <> 'nan')"""
+
+BUILD_LEADERBOARDS_SQL = f"""WITH {_LIVE_SQL},
+boards AS (SELECT 'all' AS board, id, score FROM live UNION ALL SELECT type, id, score FROM live)
+SELECT board, row_number() OVER (PARTITION BY board ORDER BY score DESC, id DESC) AS rank, id, score FROM boards"""
+
+TOP_BY_SCORE_SQL = f"""WITH {_LIVE_SQL},
+ranked AS (SELECT row_number() OVER (ORDER BY score DESC, id DESC) AS position,
+                  id, title, type, score, published_at, categories, source_provider FROM live)
+SELECT *, (SELECT count(*) FROM live) AS total FROM ranked WHERE position <= 20"""
+
+EXPIRE_SERVING_ROWS_SQL = f"""SELECT id, title, type, score, published_at, categories, source_provider, refreshed_at
+FROM serving_rows WHERE refreshed_at > {_TTL_CUTOFF_SQL}"""
+
+_UTF16_LEN = "(length({0}) + length(regexp_replace({0}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+# Requests after defaults, with their ordered error codes (a WITH clause).
+VALIDATED_REQUESTS_SQL = f"""validated AS (
+  SELECT request_id, keyword, min_score, max_score,
+    CASE lower(type) WHEN 'video' THEN 'video' WHEN 'article' THEN 'article' END AS type,
+    CASE WHEN sort IS NULL THEN 'Score' WHEN lower(sort) = 'score' THEN 'Score'
+         WHEN lower(sort) = 'relevance' THEN 'Relevance' WHEN lower(sort) = 'date' THEN 'Date' END AS sort,
+    CAST(coalesce(page, 1) AS INT) AS page, CAST(coalesce(page_size, 20) AS INT) AS page_size,
+    list_filter([
+      CASE WHEN type IS NOT NULL AND lower(type) NOT IN ('video', 'article') THEN 'type' END,
+      CASE WHEN sort IS NOT NULL AND lower(sort) NOT IN ('score', 'relevance', 'date') THEN 'sort' END,
+      CASE WHEN NOT (coalesce(page, 1) BETWEEN 1 AND 10000) THEN 'page' END,
+      CASE WHEN NOT (coalesce(page_size, 20) BETWEEN 1 AND 100) THEN 'page_size' END,
+      CASE WHEN NOT {_BLANK.format('keyword')} AND {_UTF16_LEN.format('keyword')} > 200 THEN 'keyword' END,
+      CASE WHEN min_score < 0 THEN 'min_score' END,
+      CASE WHEN max_score < 0 THEN 'max_score' END,
+      CASE WHEN min_score > max_score THEN 'score_range' END
+    ], lambda x: x IS NOT NULL) AS errors
+  FROM search_requests)"""
+
+VALIDATE_REQUESTS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, type, sort, page, page_size, len(errors) = 0 AS valid, errors FROM validated"""
+
+DEDUPE_REQUESTS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id,
+  min(request_id) OVER (PARTITION BY keyword, type, sort, page, page_size, min_score, max_score) AS group_id,
+  count(*) OVER (PARTITION BY keyword, type, sort, page, page_size, min_score, max_score) AS group_size
+FROM validated"""
+
+# Search documents of the catalog (a WITH clause).
+SEARCH_DOCUMENTS_SQL = f"""{DECODED_CATALOG_SQL},
+docs AS (SELECT id, title, type AS content_type, source_provider, CAST(score AS DOUBLE) AS score, categories,
+                published_at, {_AS_OF_SQL} AS indexed_at,
+                array_to_string(list_filter(list_concat([title], categories), lambda x: x IS NOT NULL), ' ')
+                  AS searchable_text,
+                views, likes, reactions, comments, reading_time_minutes, duration_seconds
+         FROM decoded)"""
+
+TO_SEARCH_DOCUMENTS_SQL = f"WITH {SEARCH_DOCUMENTS_SQL} SELECT * FROM docs"
+
+
+def _text_postings(field: str) -> str:
+    return f"""SELECT '{field}' AS field, term, id, CAST(count(*) AS INT) AS tf, CAST(any_value(dl) AS INT) AS dl
+  FROM (SELECT id, len(toks) AS dl, unnest(toks) AS term
+        FROM (SELECT id, regexp_extract_all(lower({field}), {_TOKEN_RE}) AS toks FROM docs))
+  GROUP BY term, id"""
+
+
+# Postings of every indexed field (a WITH clause, after SEARCH_DOCUMENTS_SQL).
+POSTINGS_SQL = f"""postings AS (
+  {_text_postings('title')}
+  UNION ALL {_text_postings('searchable_text')}
+  UNION ALL SELECT DISTINCT 'categories', term, id, 1, 1
+    FROM (SELECT id, unnest(categories) AS term FROM docs) WHERE term IS NOT NULL AND term <> ''
+  UNION ALL SELECT 'type', content_type, id, 1, 1 FROM docs WHERE content_type IS NOT NULL AND content_type <> ''
+  UNION ALL SELECT 'source_provider', source_provider, id, 1, 1 FROM docs
+    WHERE source_provider IS NOT NULL AND source_provider <> '')"""
+
+BUILD_TEXT_INDEX_SQL = f"WITH {SEARCH_DOCUMENTS_SQL}, {POSTINGS_SQL} SELECT field, term, id, tf, dl FROM postings"
+
+INDEX_STATS_SQL = f"""WITH {SEARCH_DOCUMENTS_SQL}, {POSTINGS_SQL}
+SELECT field, count(DISTINCT id) AS n_docs, count(DISTINCT term) AS n_terms, count(*) AS n_postings,
+       sum(tf) / count(DISTINCT id) AS avgdl FROM postings GROUP BY field
+UNION ALL SELECT '_documents', count(*), NULL, NULL, NULL FROM content_catalog
+UNION ALL SELECT '_serving', count(*), NULL, NULL, NULL FROM serving_rows"""
+
+MATCH_BM25_SQL = f"""WITH {SEARCH_DOCUMENTS_SQL}, {POSTINGS_SQL},
+title AS (SELECT * FROM postings WHERE field = 'title'),
+stats AS (SELECT count(DISTINCT id) AS n, sum(tf) / count(DISTINCT id) AS avgdl FROM title),
+dfs AS (SELECT term, count(*) AS df FROM title GROUP BY term),
+q AS (SELECT DISTINCT request_id, unnest(regexp_extract_all(lower(keyword), {_TOKEN_RE})) AS term
+      FROM search_requests WHERE NOT {_BLANK.format('keyword')})
+SELECT q.request_id, t.id,
+  round(sum(ln(1 + (s.n - d.df + 0.5) / (d.df + 0.5)) * t.tf * 2.2
+            / (t.tf + 1.2 * (0.25 + 0.75 * t.dl / s.avgdl))), 6) AS bm25
+FROM q JOIN title t USING (term) JOIN dfs d USING (term) CROSS JOIN stats s
+GROUP BY q.request_id, t.id"""
+
+MATCH_PREFIX_SQL = f"""WITH {SEARCH_DOCUMENTS_SQL}, {POSTINGS_SQL},
+q AS (SELECT request_id, lower(keyword) AS q FROM search_requests WHERE NOT {_BLANK.format('keyword')}),
+tb AS (SELECT DISTINCT q.request_id, p.id FROM q JOIN postings p ON p.field = 'title' AND starts_with(p.term, q.q)),
+cb AS (SELECT DISTINCT q.request_id, p.id FROM q JOIN postings p ON p.field = 'categories' AND starts_with(p.term, q.q))
+SELECT coalesce(tb.request_id, cb.request_id) AS request_id, coalesce(tb.id, cb.id) AS id,
+       CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END AS title_boost,
+       CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END AS category_boost,
+       (CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END) + (CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END) AS boost
+FROM tb FULL OUTER JOIN cb ON tb.request_id = cb.request_id AND tb.id = cb.id"""
+
+HYDRATE_EVENTS_SQL = """WITH named AS (
+  SELECT DISTINCT event_id, change_type, id
+  FROM (SELECT event_id, any_value(change_type) AS change_type, unnest(any_value(content_ids)) AS id
+        FROM batch_events GROUP BY event_id))
+SELECT n.event_id, n.change_type, c.id, c.title, c.type, CAST(c.score AS DOUBLE) AS score, c.published_at,
+       c.categories, c.source_provider
+FROM named n JOIN content_catalog c ON c.id = n.id"""
+
+LOOKUP_BY_IDS_SQL = """WITH req AS (
+  SELECT request_id, CAST(len(ids) AS INT) AS requested, unnest(ids) AS id,
+         CAST(unnest(range(len(ids))) AS INT) AS position
+  FROM id_requests WHERE action = 'lookup'),
+hits AS (SELECT r.request_id, r.position, s.id, s.title, s.type, s.score, s.published_at, r.requested
+         FROM req r JOIN serving_rows s ON s.id = r.id)
+SELECT *, CAST(count(*) OVER (PARTITION BY request_id) AS INT) AS found FROM hits"""
+
+_DELETED_IDS_SQL = """deleted AS (SELECT DISTINCT id FROM (SELECT unnest(ids) AS id FROM id_requests WHERE action = 'delete')
+                   WHERE id IS NOT NULL)"""
+
+DELETE_BY_IDS_SQL = f"""WITH {_DELETED_IDS_SQL}
+SELECT * FROM content_catalog c WHERE NOT EXISTS (SELECT 1 FROM deleted d WHERE d.id = c.id)"""
+
+REFRESH_BY_IDS_SQL = """WITH named AS (SELECT unnest(ids) AS id, requested_at FROM id_requests WHERE action = 'refresh'),
+latest AS (SELECT id, max(requested_at) AS refreshed_at FROM named WHERE id IS NOT NULL GROUP BY id),
+fresh AS (SELECT c.id, c.title, c.type, CAST(c.score AS DOUBLE) AS score, c.published_at, c.categories,
+                 c.source_provider, l.refreshed_at FROM content_catalog c JOIN latest l ON l.id = c.id)
+SELECT * FROM fresh
+UNION ALL SELECT id, title, type, score, published_at, categories, source_provider, refreshed_at
+FROM serving_rows s WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.id = s.id)"""
+
+WRITE_EVENTS_SQL = """SELECT DISTINCT event_id, 'batch' AS kind,
+       CASE WHEN len(list_filter(coalesce(content_ids, []), lambda x: x IS NOT NULL)) > 0 THEN 'content-batch' END
+         AS destination,
+       len(list_filter(coalesce(content_ids, []), lambda x: x IS NOT NULL)) > 0 AS accepted
+FROM batch_events
+UNION ALL SELECT DISTINCT event_id, 'item', 'content-changed', true FROM item_events"""

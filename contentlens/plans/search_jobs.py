@@ -100,7 +100,10 @@ def _single_request(spark: SparkSession, req: dict) -> DataFrame:
 def search(spark: SparkSession, data_dir: str, request: dict | None = None) -> DataFrame:
     """The flagship search: one request over the catalog, a page of hits with relevance and total."""
     catalog = _catalog(spark, data_dir)
-    hits, _ = S.answer(_single_request(spark, request or FLAGSHIP_REQUEST), catalog)
+    req = request or FLAGSHIP_REQUEST
+    kind = "blank" if not (req["keyword"] or "").strip() else "keyword"
+    deepest = (req["page"] or 1) * (req["page_size"] or 20)
+    hits, _ = S.answer(_single_request(spark, req), catalog, kinds=(kind,), deepest=deepest)
     return hits.select("position", *R.RESULT_COLUMNS, "relevance", "total")
 
 
@@ -112,7 +115,7 @@ def search_weighted_fields(spark: SparkSession, data_dir: str, keyword: str = "v
     page_size = page_size if 1 <= page_size <= 100 else 10
     docs = IX.to_search_documents(catalog, AS_OF)
     index = S.Index(IX.build_postings(docs, ("title", "searchable_text", "description", "categories")))
-    req = spark.createDataFrame([("1", keyword)], "rk string, keyword string")
+    req = spark.createDataFrame([(1, keyword)], "rk bigint, keyword string")
     rel = S.weighted_relevance(req, index)
     hits = rel.join(S.result_rows(catalog), "id")
     order = [F.col("relevance").desc(), F.col("score").desc_nulls_last(), F.col("id").asc()]

@@ -175,7 +175,8 @@ def sync_ingested(
     run = _run_row(changes, True)
     return SyncResult(
         catalog=spark.read.parquet(catalog_path),
-        change_log=spark.read.parquet(os.path.join(audit_dir, "change_log")).where(F.col("sync_batch_id") == batch_id),
+        change_log=spark.read.schema(log.schema).parquet(os.path.join(audit_dir, "change_log")).where(
+            F.col("sync_batch_id") == batch_id),
         run=run,
         batch_events=events,
         rejects=rejects,

@@ -319,15 +319,24 @@ def canonical_feed_rejects(envelopes: DataFrame, strict: bool = False) -> DataFr
 
 
 def ingest_canonical_feed_strict(envelopes: DataFrame) -> DataFrame:
-    """Strict reading: types are lowercased, and one unknown type drops its whole envelope."""
-    items = read_canonical_envelopes(envelopes).where(F.col("item").isNotNull())
-    kind = F.lower(F.col("item")["type"])
-    good = kind.isin("video", "article")
-    # Whole-envelope decision as a window over the envelope's own items (one envelope is one group).
-    from pyspark.sql import Window
-
-    all_good = F.min(F.coalesce(good, F.lit(False)).cast("int")).over(Window.partitionBy("envelope_id"))
-    cols = [c for c in _canonical_item_columns(kind)]
-    return items.withColumn("_all_good", all_good).where(F.col("_all_good") == 1).select(*cols).drop(
-        "transformed_at"
+    """Strict reading: types are lowercased, and one unknown type drops its whole envelope.
+
+    The whole-envelope test is an array predicate on the parsed envelope, evaluated
+    before its items are exploded, so it needs no grouping or shuffle.
+    """
+    from contentlens.sources.feeds import CANONICAL_SCHEMA
+
+    parsed = envelopes.select(
+        "envelope_id", "received_at",
+        F.try_parse_json(F.col("body")).isNotNull().alias("envelope_ok"),
+        F.from_json(F.col("body"), CANONICAL_SCHEMA).alias("doc"),
+    )
+    known = F.forall(
+        F.coalesce(F.col("doc.items"), F.array().cast(parsed.schema["doc"].dataType["items"].dataType)),
+        lambda item: F.coalesce(F.lower(item["type"]).isin("video", "article"), F.lit(False)),
     )
+    items = parsed.where(F.col("envelope_ok") & known).select(
+        "envelope_id", "received_at", F.posexplode(F.col("doc.items")).alias("position", "item")
+    ).withColumn("position", F.col("position").cast("int"))
+    kind = F.lower(F.col("item")["type"])
+    return items.select(*_canonical_item_columns(kind)).drop("transformed_at")

@@ -6,7 +6,7 @@ exactly; these constants are only the defaults.
 
 import datetime as _dt
 
-# Reference time of the sample data and the default "now" of every job.
+# Default as-of time ("now") of every job; callers pass their own.
 AS_OF = _dt.datetime(2024, 3, 31, 2, 0, 0, tzinfo=_dt.timezone.utc)
 
 # Batch id used when a caller does not name its sync run.

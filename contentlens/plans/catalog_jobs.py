@@ -27,7 +27,7 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every catalog row at the reference time."""
+    """Scores of every catalog row at the default as-of time."""
     return S.score_content(_catalog(spark, data_dir), AS_OF)
 
 
@@ -37,7 +37,7 @@ def score_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row rescored at the reference time."""
+    """Every row rescored at the default as-of time."""
     return S.rescore_all(_catalog(spark, data_dir), AS_OF).select("id", "type", "previous_score", "new_score", "is_error")
 
 
@@ -52,14 +52,14 @@ def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rescoring run (last run one day before the reference time)."""
+    """The daily rescoring run (last run one day before the default as-of time)."""
     return S.rescore_daily(_catalog(spark, data_dir), AS_OF).select(
         "id", "type", "published_at", "previous_score", "new_score", "version", "updated_at"
     )
 
 
 def rescore_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch-up rescoring over the week before the reference time."""
+    """Catch-up rescoring over the week before the default as-of time."""
     return S.rescore_since(_catalog(spark, data_dir), "2024-03-24T02:00:00Z", AS_OF)
 
 
@@ -117,7 +117,7 @@ def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(rescored.select("id", (~F.col("is_error")).alias("ok")), target="catalog")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL stating the results of the jobs above over the raw tables, used by the tests.
 
 _AS_OF_SQL = "TIMESTAMPTZ '2024-03-31 02:00:00+00'"

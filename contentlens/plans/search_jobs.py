@@ -199,7 +199,7 @@ def write_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("event_id", "kind", "destination", "accepted")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 # DuckDB SQL stating the results of the jobs above over the raw tables, used by the tests.
 
 

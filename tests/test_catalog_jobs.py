@@ -1,4 +1,4 @@
-"""Catalog, scoring and monitoring jobs against their reference SQL."""
+"""Catalog, scoring and monitoring jobs against SQL stating their expected results."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_expected_sql(spark, folder, name, job, sql):
     import os
 
     from conftest import data_root

@@ -314,9 +314,10 @@ q AS (SELECT request_id, lower(keyword) AS q FROM search_requests WHERE NOT {_BL
 tb AS (SELECT DISTINCT q.request_id, p.id FROM q JOIN postings p ON p.field = 'title' AND starts_with(p.term, q.q)),
 cb AS (SELECT DISTINCT q.request_id, p.id FROM q JOIN postings p ON p.field = 'categories' AND starts_with(p.term, q.q))
 SELECT coalesce(tb.request_id, cb.request_id) AS request_id, coalesce(tb.id, cb.id) AS id,
-       CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END AS title_boost,
-       CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END AS category_boost,
-       (CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END) + (CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END) AS boost
+       CAST(CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END AS DOUBLE) AS title_boost,
+       CAST(CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END AS DOUBLE) AS category_boost,
+       CAST((CASE WHEN tb.id IS NULL THEN 0.0 ELSE 1.5 END) + (CASE WHEN cb.id IS NULL THEN 0.0 ELSE 1.0 END)
+            AS DOUBLE) AS boost
 FROM tb FULL OUTER JOIN cb ON tb.request_id = cb.request_id AND tb.id = cb.id"""
 
 HYDRATE_EVENTS_SQL = """WITH named AS (

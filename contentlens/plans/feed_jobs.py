@@ -185,3 +185,68 @@ def write_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "write_audit_tables", DEFAULT_BATCH_ID.replace(":", ""))
     result = SY.run_sync(spark, json_pages, xml_pages, catalog, out, DEFAULT_BATCH_ID, AS_OF)
     return result.change_log
+
+
+# ---------------------------------------------------------------- expected-result SQL
+# DuckDB SQL stating the results of the canonical-envelope jobs over the raw table, used by the tests.
+
+_ISO_DATE_SQL = r"'^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$'"
+_ISO_DURATION_SQL = r"'^P(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$'"
+
+
+def _iso_ts(text: str) -> str:
+    return f"CASE WHEN regexp_matches(trim({text}), {_ISO_DATE_SQL}) THEN TRY_CAST(trim({text}) AS TIMESTAMPTZ) END"
+
+
+def _dur_part(text: str, i: int) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({text}, {_ISO_DURATION_SQL}, {i}), '') AS BIGINT), 0)"
+
+
+def _iso_duration(text: str) -> str:
+    return (
+        f"CASE WHEN trim({text}) = '' THEN 0 "
+        f"WHEN regexp_matches({text}, {_ISO_DURATION_SQL}) AND {text} <> 'P' AND NOT ends_with({text}, 'T') "
+        f"THEN {_dur_part(text, 1)} * 86400 + {_dur_part(text, 2)} * 3600 + {_dur_part(text, 3)} * 60 "
+        f"+ {_dur_part(text, 4)} END"
+    )
+
+
+def _json_int(item: str, path: str) -> str:
+    return (f"CASE WHEN json_type({item}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({item}, '{path}') AS BIGINT) END")
+
+
+# One row per item of each readable envelope, with its position and raw item JSON (a WITH clause).
+_ENVELOPE_ITEMS_SQL = """envelopes AS (SELECT envelope_id, body FROM canonical_feed WHERE coalesce(json_valid(body), false)),
+items AS (
+  SELECT envelope_id, CAST(i AS INT) AS position, json_extract(body, '$.items[' || i || ']') AS item
+  FROM envelopes, range(CAST(coalesce(json_array_length(body, '$.items'), 0) AS BIGINT)) t(i)
+  WHERE json_type(body, '$.items') = 'ARRAY')"""
+
+
+def _canonical_columns(kind: str) -> str:
+    dur = "json_extract_string(item, '$.metrics.duration')"
+    return f"""envelope_id, position, json_extract_string(item, '$.id') AS source_id,
+  json_extract_string(item, '$.sourceProvider') AS source_provider, {kind} AS type,
+  json_extract_string(item, '$.title') AS title,
+  {_iso_ts("json_extract_string(item, '$.publishedAt')")} AS published_at,
+  {{transformed}}
+  CAST(json_extract(item, '$.categories') AS VARCHAR[]) AS categories,
+  CASE WHEN {kind} = 'video' THEN {_json_int('item', '$.metrics.views')} END AS views,
+  CASE WHEN {kind} = 'video' THEN {_json_int('item', '$.metrics.likes')} END AS likes,
+  CASE WHEN {kind} = 'video' THEN {_iso_duration(dur)} END AS duration_seconds,
+  CASE WHEN {kind} = 'article' THEN {_json_int('item', '$.metrics.readingTime')} END AS reading_time_minutes,
+  CASE WHEN {kind} = 'article' THEN {_json_int('item', '$.metrics.reactions')} END AS reactions,
+  CASE WHEN {kind} = 'article' THEN {_json_int('item', '$.metrics.comments')} END AS comments"""
+
+
+INGEST_CANONICAL_FEED_SQL = f"""WITH {_ENVELOPE_ITEMS_SQL}
+SELECT {_canonical_columns("json_extract_string(item, '$.type')").replace(
+    "{transformed}", _iso_ts("json_extract_string(item, '$.transformedAt')") + " AS transformed_at,")}
+FROM items WHERE json_extract_string(item, '$.type') IN ('video', 'article')"""
+
+INGEST_CANONICAL_FEED_STRICT_SQL = f"""WITH {_ENVELOPE_ITEMS_SQL},
+bad AS (SELECT DISTINCT envelope_id FROM items
+        WHERE NOT coalesce(lower(json_extract_string(item, '$.type')) IN ('video', 'article'), false))
+SELECT {_canonical_columns("lower(json_extract_string(item, '$.type'))").replace("{transformed}", "")}
+FROM items WHERE envelope_id NOT IN (SELECT envelope_id FROM bad)"""

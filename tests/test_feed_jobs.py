@@ -240,3 +240,15 @@ def test_detect_changes_against_hand_built_catalog(spark, scratch):
     fields = [(r["ordinal"], r["field"], r["significant"]) for r in C.diff_fields(changes).collect()]
     assert fields[0] == (1, "Categories", True)
     assert [f for _, f, _ in fields] == ["Categories", "Score"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("strict", [False, True])
+def test_canonical_feed_matches_expected_sql(spark, folder, strict):
+    from compare import assert_same, duck
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    job = FJ.ingest_canonical_feed_strict if strict else FJ.ingest_canonical_feed
+    sql = FJ.INGEST_CANONICAL_FEED_STRICT_SQL if strict else FJ.INGEST_CANONICAL_FEED_SQL
+    assert_same(job(spark, data_dir), duck(data_dir), sql)

@@ -250,3 +250,99 @@ bad AS (SELECT DISTINCT envelope_id FROM items
         WHERE NOT coalesce(lower(json_extract_string(item, '$.type')) IN ('video', 'article'), false))
 SELECT {_canonical_columns("lower(json_extract_string(item, '$.type'))").replace("{transformed}", "")}
 FROM items WHERE envelope_id NOT IN (SELECT envelope_id FROM bad)"""
+
+
+def _ci_path(obj: str, key: str) -> str:
+    """JSON path of the first key of object ``obj`` equal to ``key`` regardless of case."""
+    return f"""'$."' || list_filter(json_keys({obj}), lambda k: lower(k) = '{key}')[1] || '"'"""
+
+
+def _ci_text(obj: str, key: str) -> str:
+    return f"json_extract_string({obj}, {_ci_path(obj, key)})"
+
+
+def _ci_json(obj: str, key: str) -> str:
+    return f"json_extract({obj}, {_ci_path(obj, key)})"
+
+
+_WS = r"'^[ \t\n\x0B\f\r]+'"
+
+
+def _blank(c: str) -> str:
+    return f"({c} IS NULL OR length(regexp_replace({c}, {_WS}, '')) = 0)"
+
+
+def _count_sql(raw: str) -> str:
+    return (f"CASE WHEN {raw} IS NULL THEN 0 WHEN regexp_matches(trim({raw}), '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST(trim({raw}) AS BIGINT) END")
+
+
+_MS = r"'^(\d+):(\d+)$'"
+
+
+def _ms_part(raw: str, i: int) -> str:
+    return f"coalesce(TRY_CAST(nullif(regexp_extract({raw}, {_MS}, {i}), '') AS BIGINT), 0)"
+
+
+def _utf16_len(c: str) -> str:
+    return f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g')))"
+
+
+INGEST_JSON_FEED_SQL = f"""WITH pages AS (
+  SELECT page_id, coalesce(json_valid(body), false) AS ok, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc
+  FROM json_feed),
+arrays AS (
+  SELECT page_id, CASE WHEN json_type(doc) = 'OBJECT' THEN {_ci_json('doc', 'contents')} END AS arr
+  FROM pages WHERE ok),
+items AS (
+  SELECT page_id, CAST(i AS INT) AS position, json_extract(arr, '$[' || i || ']') AS item
+  FROM arrays, range(CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)) t(i)),
+raw AS (
+  SELECT page_id, position, {_ci_text('item', 'id')} AS source_id, {_ci_text('item', 'title')} AS title,
+         {_ci_text('item', 'published_at')} AS raw_published_at, {_ci_json('item', 'metrics')} AS metrics,
+         {_ci_json('item', 'tags')} AS tags
+  FROM items WHERE json_type(item) = 'OBJECT'),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(raw_published_at), {_ISO_DATE_SQL}) THEN TRY_CAST(trim(raw_published_at) AS TIMESTAMPTZ)
+    END AS published_at,
+    CASE WHEN json_type(metrics) = 'OBJECT' THEN {_ci_text('metrics', 'views')} END AS raw_views,
+    CASE WHEN json_type(metrics) = 'OBJECT' THEN {_ci_text('metrics', 'likes')} END AS raw_likes,
+    CASE WHEN json_type(metrics) = 'OBJECT' THEN {_ci_text('metrics', 'duration')} END AS raw_duration,
+    CASE WHEN json_type(tags) = 'ARRAY' THEN CAST(tags AS VARCHAR[]) ELSE [] END AS categories
+  FROM raw),
+mapped AS (
+  SELECT *, {_count_sql('raw_views')} AS views, {_count_sql('raw_likes')} AS likes,
+    CASE WHEN regexp_matches(raw_duration, {_MS}) THEN {_ms_part('raw_duration', 1)} * 60 + {_ms_part('raw_duration', 2)}
+    END AS duration_seconds
+  FROM parsed),
+checked AS (
+  SELECT *, CASE
+      WHEN published_at IS NULL THEN 'Mapping error: invalid published_at ''' || coalesce(raw_published_at, 'null') || ''''
+      WHEN duration_seconds IS NULL THEN 'Mapping error: invalid duration ''' || coalesce(raw_duration, 'null') || ''''
+      WHEN views IS NULL OR likes IS NULL THEN 'Mapping error: invalid metrics' END AS mapping
+  FROM mapped),
+errors AS (
+  SELECT *, CASE WHEN mapping IS NOT NULL THEN [mapping] ELSE list_filter([
+      CASE WHEN {_blank('source_id')} THEN 'SourceId: must not be empty' END,
+      CASE WHEN {_blank('title')} THEN 'Title: must not be empty' END,
+      CASE WHEN NOT {_blank('title')} AND {_utf16_len('title')} > 500 THEN 'Title: must not exceed 500 characters' END,
+      CASE WHEN NOT coalesce(published_at <= TIMESTAMPTZ '2024-03-31 02:00:00+00', false)
+           THEN 'PublishedAt: must not be in the future' END,
+      CASE WHEN NOT coalesce(len(categories) >= 1, false) THEN 'Categories: must contain at least one category' END,
+      CASE WHEN NOT coalesce(views >= 0, false) THEN 'Views: must not be negative' END,
+      CASE WHEN NOT coalesce(likes >= 0, false) THEN 'Likes: must not be negative' END,
+      CASE WHEN NOT coalesce(duration_seconds > 0, false) THEN 'Duration: must be greater than zero' END
+    ], lambda e: e IS NOT NULL) END AS errs
+  FROM checked)
+SELECT page_id, position, source_id, 'provider1' AS source_provider, 'video' AS type, title,
+       CASE WHEN mapping IS NULL THEN published_at END AS published_at, categories,
+       CASE WHEN mapping IS NULL THEN views END AS views, CASE WHEN mapping IS NULL THEN likes END AS likes,
+       CASE WHEN mapping IS NULL THEN duration_seconds END AS duration_seconds,
+       CAST(NULL AS BIGINT) AS reading_time_minutes, CAST(NULL AS BIGINT) AS reactions, CAST(NULL AS BIGINT) AS comments,
+       len(errs) = 0 AS accepted, CAST(len(errs) AS INT) AS error_count, errs AS errors
+FROM errors
+UNION ALL
+SELECT page_id, CAST(NULL AS INT), NULL, 'provider1', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       false, 1, ['Feed error: the page could not be read']
+FROM pages WHERE NOT ok"""

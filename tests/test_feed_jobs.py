@@ -252,3 +252,12 @@ def test_canonical_feed_matches_expected_sql(spark, folder, strict):
     job = FJ.ingest_canonical_feed_strict if strict else FJ.ingest_canonical_feed
     sql = FJ.INGEST_CANONICAL_FEED_STRICT_SQL if strict else FJ.INGEST_CANONICAL_FEED_SQL
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_json_feed_matches_expected_sql(spark, folder):
+    from compare import assert_same, duck
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(FJ.ingest_json_feed(spark, data_dir), duck(data_dir), FJ.INGEST_JSON_FEED_SQL)

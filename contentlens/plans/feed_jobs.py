@@ -346,3 +346,104 @@ UNION ALL
 SELECT page_id, CAST(NULL AS INT), NULL, 'provider1', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
        false, 1, ['Feed error: the page could not be read']
 FROM pages WHERE NOT ok"""
+
+
+def _xml_text(doc: str, tag: str) -> str:
+    """Text of the first ``<tag>`` element in ``doc`` (entities decoded), null when absent."""
+    inner = f"regexp_extract({doc}, '(?s)<{tag}>(.*?)</{tag}>', 1)"
+    decoded = (f"replace(replace(replace(replace(replace({inner}, '&lt;', '<'), '&gt;', '>'), '&quot;', '\"'), "
+               f"'&apos;', ''''), '&amp;', '&')")
+    return f"CASE WHEN regexp_matches({doc}, '<{tag}>') THEN {decoded} END"
+
+
+_XML_ROOT = r"'^\s*(<\?xml[^>]*\?>)?\s*<feed[\s>/]'"
+
+INGEST_XML_FEED_SQL = f"""WITH pages AS (
+  SELECT page_id, body, regexp_matches(body, {_XML_ROOT}) AND ends_with(rtrim(body), '</feed>') AS ok FROM xml_feed),
+items AS (
+  SELECT page_id, CAST(generate_subscripts(its, 1) - 1 AS INT) AS position, unnest(its) AS item
+  FROM (SELECT page_id, regexp_extract_all(body, '(?s)<item>(.*?)</item>', 1) AS its FROM pages WHERE ok)),
+raw AS (
+  SELECT page_id, position, {_xml_text('item', 'id')} AS source_id, {_xml_text('item', 'headline')} AS title,
+         lower({_xml_text('item', 'type')}) AS type, {_xml_text('item', 'publication_date')} AS raw_published_at,
+         {_xml_text('item', 'stats')} AS stats,
+         coalesce(list_transform(regexp_extract_all(regexp_extract(item, '(?s)<categories>(.*?)</categories>', 1),
+                                 '(?s)<category>(.*?)</category>', 1),
+                  lambda c: replace(replace(replace(replace(replace(c, '&lt;', '<'), '&gt;', '>'), '&quot;', '"'),
+                                            '&apos;', ''''), '&amp;', '&')), []) AS categories
+  FROM items),
+parsed AS (
+  SELECT *,
+    CASE WHEN regexp_matches(trim(raw_published_at), {_ISO_DATE_SQL}) THEN TRY_CAST(trim(raw_published_at) AS TIMESTAMPTZ)
+    END AS published_at,
+    {_count_sql(_xml_text('stats', 'views'))} AS v, {_count_sql(_xml_text('stats', 'likes'))} AS l,
+    {_count_sql(_xml_text('stats', 'reading_time'))} AS rt, {_count_sql(_xml_text('stats', 'reactions'))} AS re,
+    {_count_sql(_xml_text('stats', 'comments'))} AS co,
+    {_xml_text('stats', 'duration')} AS raw_duration
+  FROM raw),
+mapped AS (
+  SELECT *, CASE WHEN regexp_matches(coalesce(raw_duration, '00:00'), {_MS})
+                 THEN {_ms_part("coalesce(raw_duration, '00:00')", 1)} * 60 + {_ms_part("coalesce(raw_duration, '00:00')", 2)}
+            END AS secs
+  FROM parsed),
+checked AS (
+  SELECT *, CASE
+      WHEN NOT coalesce(type IN ('video', 'article'), false)
+        THEN 'Mapping error: unknown content type ''' || coalesce({_xml_text('item', 'type')}, 'null') || ''''
+      WHEN published_at IS NULL
+        THEN 'Mapping error: invalid publication_date ''' || coalesce(raw_published_at, 'null') || ''''
+      WHEN type = 'video' AND secs IS NULL THEN 'Mapping error: invalid duration ''' || coalesce(raw_duration, 'null') || ''''
+      WHEN (type = 'video' AND (v IS NULL OR l IS NULL)) OR (type = 'article' AND (rt IS NULL OR re IS NULL OR co IS NULL))
+        THEN 'Mapping error: invalid stats' END AS mapping
+  FROM mapped JOIN items USING (page_id, position)),
+errors AS (
+  SELECT *, CASE WHEN mapping IS NOT NULL THEN [mapping] ELSE list_filter([
+      CASE WHEN {_blank('source_id')} THEN 'SourceId: must not be empty' END,
+      CASE WHEN {_blank('title')} THEN 'Title: must not be empty' END,
+      CASE WHEN NOT {_blank('title')} AND {_utf16_len('title')} > 500 THEN 'Title: must not exceed 500 characters' END,
+      CASE WHEN NOT coalesce(published_at <= TIMESTAMPTZ '2024-03-31 02:00:00+00', false)
+           THEN 'PublishedAt: must not be in the future' END,
+      CASE WHEN NOT coalesce(len(categories) >= 1, false) THEN 'Categories: must contain at least one category' END,
+      CASE WHEN type = 'video' AND NOT coalesce(v >= 0, false) THEN 'Views: must not be negative' END,
+      CASE WHEN type = 'video' AND NOT coalesce(l >= 0, false) THEN 'Likes: must not be negative' END,
+      CASE WHEN type = 'video' AND NOT coalesce(secs > 0, false) THEN 'Duration: must be greater than zero' END,
+      CASE WHEN type = 'article' AND NOT coalesce(rt > 0, false) THEN 'ReadingTime: must be greater than zero' END,
+      CASE WHEN type = 'article' AND NOT coalesce(re >= 0, false) THEN 'Reactions: must not be negative' END,
+      CASE WHEN type = 'article' AND NOT coalesce(co >= 0, false) THEN 'Comments: must not be negative' END
+    ], lambda e: e IS NOT NULL) END AS errs
+  FROM checked)
+SELECT page_id, position, source_id, 'provider2' AS source_provider, type, title,
+       CASE WHEN mapping IS NULL THEN published_at END AS published_at, categories,
+       CASE WHEN mapping IS NULL AND type = 'video' THEN v END AS views,
+       CASE WHEN mapping IS NULL AND type = 'video' THEN l END AS likes,
+       CASE WHEN mapping IS NULL AND type = 'video' THEN secs END AS duration_seconds,
+       CASE WHEN mapping IS NULL AND type = 'article' THEN rt END AS reading_time_minutes,
+       CASE WHEN mapping IS NULL AND type = 'article' THEN re END AS reactions,
+       CASE WHEN mapping IS NULL AND type = 'article' THEN co END AS comments,
+       len(errs) = 0 AS accepted, CAST(len(errs) AS INT) AS error_count, errs AS errors
+FROM errors
+UNION ALL
+SELECT page_id, CAST(NULL AS INT), NULL, 'provider2', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       false, 1, ['Feed error: the page could not be read']
+FROM pages WHERE NOT ok"""
+
+# Both feeds' ingest rows (a WITH clause).
+_BOTH_FEEDS_SQL = f"""json_rows AS ({INGEST_JSON_FEED_SQL}),
+xml_rows AS ({INGEST_XML_FEED_SQL}),
+ingested AS (SELECT * FROM json_rows UNION ALL SELECT * FROM xml_rows)"""
+
+UNION_PROVIDERS_SQL = f"""WITH {_BOTH_FEEDS_SQL}
+SELECT page_id, position, source_provider || '_' || source_id AS id, source_provider, type, title, published_at,
+       categories, views, likes, duration_seconds, reading_time_minutes, reactions, comments
+FROM ingested WHERE accepted"""
+
+FIND_DUPLICATE_KEYS_SQL = f"""WITH {_BOTH_FEEDS_SQL}
+SELECT source_provider || '_' || source_id AS id, count(*) AS occurrences
+FROM ingested WHERE accepted GROUP BY 1 HAVING count(*) > 1"""
+
+SPLIT_REJECTS_SQL = f"""WITH {_BOTH_FEEDS_SQL}
+SELECT source_provider, page_id, position, source_id,
+       CASE WHEN position IS NULL THEN 'feed' WHEN starts_with(errors[1], 'Mapping error:') THEN 'mapping'
+            ELSE 'validation' END AS stage,
+       error_count, errors
+FROM ingested WHERE NOT accepted"""

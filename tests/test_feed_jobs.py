@@ -261,3 +261,21 @@ def test_json_feed_matches_expected_sql(spark, folder):
 
     data_dir = os.path.join(data_root(), folder)
     assert_same(FJ.ingest_json_feed(spark, data_dir), duck(data_dir), FJ.INGEST_JSON_FEED_SQL)
+
+
+FEED_SQL_CASES = [
+    ("ingest_xml_feed", FJ.ingest_xml_feed, FJ.INGEST_XML_FEED_SQL),
+    ("union_providers", FJ.union_providers, FJ.UNION_PROVIDERS_SQL),
+    ("find_duplicate_keys", FJ.find_duplicate_keys, FJ.FIND_DUPLICATE_KEYS_SQL),
+    ("split_rejects", FJ.split_rejects, FJ.SPLIT_REJECTS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", FEED_SQL_CASES, ids=[c[0] for c in FEED_SQL_CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_jobs_match_expected_sql(spark, folder, name, job, sql):
+    from compare import assert_same, duck
+    from conftest import data_root
+
+    data_dir = os.path.join(data_root(), folder)
+    assert_same(job(spark, data_dir), duck(data_dir), sql)

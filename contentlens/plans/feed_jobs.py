@@ -447,3 +447,21 @@ SELECT source_provider, page_id, position, source_id,
             ELSE 'validation' END AS stage,
        error_count, errors
 FROM ingested WHERE NOT accepted"""
+
+# Content fingerprint of an accepted row: SHA-256 of its fields as compact JSON, nulls kept.
+_FINGERPRINT_SQL = """sha256(to_json(struct_pack(
+  source_id := source_id, type := type, title := title, published_at := epoch_us(published_at),
+  categories := categories, source_provider := source_provider, views := views, likes := likes,
+  duration_seconds := duration_seconds, reading_time_minutes := reading_time_minutes, reactions := reactions,
+  comments := comments)))"""
+
+FINGERPRINT_CONTENT_SQL = f"""WITH {_BOTH_FEEDS_SQL}
+SELECT source_provider || '_' || source_id AS id, page_id, position, source_provider, {_FINGERPRINT_SQL} AS content_hash
+FROM ingested WHERE accepted"""
+
+TO_CATALOG_ROWS_SQL = f"""WITH {_BOTH_FEEDS_SQL}
+SELECT page_id, position, source_provider || '_' || source_id AS id, type, title, published_at, categories,
+       source_provider, views, likes, duration_seconds, reading_time_minutes, reactions, comments,
+       CAST(0 AS DECIMAL(10, 2)) AS score, {_FINGERPRINT_SQL} AS content_hash, CAST(1 AS BIGINT) AS version,
+       TIMESTAMPTZ '2024-03-31 02:00:00+00' AS created_at, TIMESTAMPTZ '2024-03-31 02:00:00+00' AS updated_at
+FROM ingested WHERE accepted"""

@@ -268,6 +268,8 @@ FEED_SQL_CASES = [
     ("union_providers", FJ.union_providers, FJ.UNION_PROVIDERS_SQL),
     ("find_duplicate_keys", FJ.find_duplicate_keys, FJ.FIND_DUPLICATE_KEYS_SQL),
     ("split_rejects", FJ.split_rejects, FJ.SPLIT_REJECTS_SQL),
+    ("fingerprint_content", FJ.fingerprint_content, FJ.FINGERPRINT_CONTENT_SQL),
+    ("to_catalog_rows", FJ.to_catalog_rows, FJ.TO_CATALOG_ROWS_SQL),
 ]
 
 

@@ -181,6 +181,8 @@ _ARTICLE_CENTS = _half_up(
     f"(100 * {_RT} + 2 * {_RE} + 100 * {_F}) * greatest({_RT}, 1) + CASE WHEN {_RT} > 0 THEN 500 * {_RE} ELSE 0 END",
     f"greatest({_RT}, 1)",
 )
+# Public names of the scoring fragments, for SQL of other jobs that score rows.
+FRESHNESS_SQL, VIDEO_CENTS_SQL, ARTICLE_CENTS_SQL = _FRESHNESS, _VIDEO_CENTS, _ARTICLE_CENTS
 # Decoded rows with freshness, exact score (cents, then decimal(10,2)) and ok (a WITH clause).
 SCORED_CATALOG_SQL = f"""{DECODED_CATALOG_SQL},
 fresh AS (SELECT *, {_FRESHNESS} AS freshness FROM decoded),

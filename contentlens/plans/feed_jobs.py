@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.config import AS_OF, DEFAULT_BATCH_ID
+from contentlens.plans.catalog_jobs import (
+    ARTICLE_CENTS_SQL, DECODED_CATALOG_SQL, FRESHNESS_SQL, VIDEO_CENTS_SQL,
+)
 from contentlens.operators import changes as C
 from contentlens.operators import events as E
 from contentlens.operators import ingest as I
@@ -465,3 +468,50 @@ SELECT page_id, position, source_provider || '_' || source_id AS id, type, title
        CAST(0 AS DECIMAL(10, 2)) AS score, {_FINGERPRINT_SQL} AS content_hash, CAST(1 AS BIGINT) AS version,
        TIMESTAMPTZ '2024-03-31 02:00:00+00' AS created_at, TIMESTAMPTZ '2024-03-31 02:00:00+00' AS updated_at
 FROM ingested WHERE accepted"""
+
+# Incoming rows (exact repeats once) scored at the default as-of time, joined to the decoded
+# catalog and classified (a WITH clause).
+_CHANGES_SQL = f"""{_BOTH_FEEDS_SQL},
+{DECODED_CATALOG_SQL},
+incoming AS (SELECT DISTINCT source_provider || '_' || source_id AS id, source_id, type, title, published_at, categories,
+                    source_provider, views, likes, duration_seconds, reading_time_minutes, reactions, comments
+             FROM ingested WHERE accepted),
+inc_fresh AS (SELECT *, {FRESHNESS_SQL} AS freshness FROM incoming),
+inc_cents AS (SELECT *, CASE WHEN published_at IS NULL THEN NULL WHEN type = 'video' THEN {VIDEO_CENTS_SQL}
+                             WHEN type = 'article' THEN {ARTICLE_CENTS_SQL} END AS cents FROM inc_fresh),
+inc AS (SELECT *, CASE WHEN abs(cents) > 9999999999 THEN NULL
+                       ELSE CAST(CAST(cents AS DECIMAL(18, 0)) * 0.01 AS DECIMAL(10, 2)) END AS new_score,
+               {_FINGERPRINT_SQL} AS new_hash FROM inc_cents),
+changes AS (
+  SELECT i.*, d.id IS NOT NULL AS present, d.version AS old_version, d.score AS old_score,
+         d.source_provider AS old_source_provider, d.created_at AS old_created_at,
+         CASE WHEN d.id IS NULL THEN 'Created'
+              WHEN i.type IS NOT DISTINCT FROM d.type AND i.title IS NOT DISTINCT FROM d.title
+               AND i.published_at IS NOT DISTINCT FROM d.published_at AND i.categories IS NOT DISTINCT FROM d.categories
+               AND i.source_provider IS NOT DISTINCT FROM d.source_provider AND i.views IS NOT DISTINCT FROM d.views
+               AND i.likes IS NOT DISTINCT FROM d.likes AND i.duration_seconds IS NOT DISTINCT FROM d.duration_seconds
+               AND i.reading_time_minutes IS NOT DISTINCT FROM d.reading_time_minutes
+               AND i.reactions IS NOT DISTINCT FROM d.reactions AND i.comments IS NOT DISTINCT FROM d.comments
+              THEN 'None' ELSE 'Updated' END AS change_type
+  FROM inc i LEFT JOIN decoded d ON d.id = i.id)"""
+
+DETECT_CHANGES_SQL = f"""WITH {_CHANGES_SQL}
+SELECT id, change_type, old_version AS previous_version, old_score AS previous_score FROM changes"""
+
+_CATALOG_COLS = ("id, type, title, published_at, categories, source_provider, views, likes, duration_seconds, "
+                 "reading_time_minutes, reactions, comments, score, content_hash, version, created_at, updated_at")
+_AS_OF_LIT = "TIMESTAMPTZ '2024-03-31 02:00:00+00'"
+_CREATED_ROWS = f"""SELECT id, type, title, published_at, categories, source_provider, views, likes, duration_seconds,
+       reading_time_minutes, reactions, comments, new_score AS score, new_hash AS content_hash, CAST(1 AS BIGINT) AS version,
+       {_AS_OF_LIT} AS created_at, {_AS_OF_LIT} AS updated_at FROM changes WHERE change_type = 'Created'"""
+_UPDATED_ROWS = f"""SELECT id, type, title, published_at, categories, old_source_provider AS source_provider, views, likes,
+       duration_seconds, reading_time_minutes, reactions, comments, new_score AS score, new_hash AS content_hash,
+       old_version + 1 AS version, old_created_at AS created_at, {_AS_OF_LIT} AS updated_at
+       FROM changes WHERE change_type = 'Updated'"""
+_KEPT_ROWS = f"""SELECT {_CATALOG_COLS} FROM decoded
+       WHERE id NOT IN (SELECT id FROM changes WHERE change_type = 'Updated')"""
+
+INSERT_NEW_SQL = f"WITH {_CHANGES_SQL} SELECT {_CATALOG_COLS} FROM decoded UNION ALL {_CREATED_ROWS}"
+UPDATE_EXISTING_SQL = f"WITH {_CHANGES_SQL} {_KEPT_ROWS} UNION ALL {_UPDATED_ROWS}"
+SYNC_CATALOG_SQL = f"WITH {_CHANGES_SQL} {_KEPT_ROWS} UNION ALL {_UPDATED_ROWS} UNION ALL {_CREATED_ROWS}"
+UPSERT_CATALOG_SQL = SYNC_CATALOG_SQL

@@ -270,6 +270,11 @@ FEED_SQL_CASES = [
     ("split_rejects", FJ.split_rejects, FJ.SPLIT_REJECTS_SQL),
     ("fingerprint_content", FJ.fingerprint_content, FJ.FINGERPRINT_CONTENT_SQL),
     ("to_catalog_rows", FJ.to_catalog_rows, FJ.TO_CATALOG_ROWS_SQL),
+    ("detect_changes", FJ.detect_changes, FJ.DETECT_CHANGES_SQL),
+    ("insert_new", FJ.insert_new, FJ.INSERT_NEW_SQL),
+    ("update_existing", FJ.update_existing, FJ.UPDATE_EXISTING_SQL),
+    ("upsert_catalog", FJ.upsert_catalog, FJ.UPSERT_CATALOG_SQL),
+    ("sync_catalog", FJ.sync_catalog, FJ.SYNC_CATALOG_SQL),
 ]
 
 

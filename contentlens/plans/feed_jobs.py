@@ -484,7 +484,7 @@ inc AS (SELECT *, CASE WHEN abs(cents) > 9999999999 THEN NULL
                {_FINGERPRINT_SQL} AS new_hash FROM inc_cents),
 changes AS (
   SELECT i.*, d.id IS NOT NULL AS present, d.version AS old_version, d.score AS old_score,
-         d.source_provider AS old_source_provider, d.created_at AS old_created_at,
+         d.source_provider AS old_source_provider, d.created_at AS old_created_at, d.content_hash AS old_hash,
          CASE WHEN d.id IS NULL THEN 'Created'
               WHEN i.type IS NOT DISTINCT FROM d.type AND i.title IS NOT DISTINCT FROM d.title
                AND i.published_at IS NOT DISTINCT FROM d.published_at AND i.categories IS NOT DISTINCT FROM d.categories
@@ -515,3 +515,91 @@ INSERT_NEW_SQL = f"WITH {_CHANGES_SQL} SELECT {_CATALOG_COLS} FROM decoded UNION
 UPDATE_EXISTING_SQL = f"WITH {_CHANGES_SQL} {_KEPT_ROWS} UNION ALL {_UPDATED_ROWS}"
 SYNC_CATALOG_SQL = f"WITH {_CHANGES_SQL} {_KEPT_ROWS} UNION ALL {_UPDATED_ROWS} UNION ALL {_CREATED_ROWS}"
 UPSERT_CATALOG_SQL = SYNC_CATALOG_SQL
+
+_BATCH_SQL = "'sync-2024-03-31T02:00:00Z'"
+
+BUILD_ITEM_EVENTS_SQL = f"""WITH {_CHANGES_SQL}
+SELECT id AS content_id, change_type, type AS content_type, title, new_score AS score,
+       CASE WHEN change_type = 'Updated' THEN old_score END AS previous_score, published_at, categories,
+       source_provider, {_AS_OF_LIT} AS event_timestamp, 1 AS event_version,
+       sha256({_BATCH_SQL} || '|' || id || '|item') AS event_id
+FROM changes WHERE change_type IN ('Created', 'Updated')"""
+
+BUILD_BATCH_EVENTS_SQL = f"""WITH {_CHANGES_SQL},
+changed AS (SELECT id, change_type, source_provider FROM changes WHERE change_type IN ('Created', 'Updated')),
+run AS (SELECT count(*) FILTER (WHERE change_type = 'Created') AS n_created,
+               count(*) FILTER (WHERE change_type = 'Updated') AS n_updated,
+               min(source_provider) AS provider,
+               list(id ORDER BY CASE WHEN change_type = 'Created' THEN 0 ELSE 1 END, id) AS ids
+        FROM changed)
+SELECT {_BATCH_SQL} AS batch_id,
+       CASE WHEN n_created > 0 AND n_updated > 0 THEN 'Mixed' WHEN n_created > 0 THEN 'Created' ELSE 'Updated' END
+         AS change_type,
+       provider AS source_provider, {_AS_OF_LIT} AS processed_at, CAST(len(ids) AS INT) AS n_ids, ids AS content_ids,
+       CASE WHEN n_created > 0 AND n_updated > 0
+            THEN MAP {{'created_count': CAST(n_created AS VARCHAR), 'updated_count': CAST(n_updated AS VARCHAR)}}
+            ELSE CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR)) END AS metadata
+FROM run WHERE n_created + n_updated > 0"""
+
+SYNC_SUMMARY_SQL = f"""WITH {_CHANGES_SQL},
+feed AS (SELECT count(*) FILTER (WHERE position IS NOT NULL) AS fetched,
+                count(*) FILTER (WHERE position IS NOT NULL AND NOT accepted) AS failed,
+                count(*) FILTER (WHERE position IS NOT NULL AND accepted) AS accepted_rows,
+                list_sort(list_distinct(list(source_provider) FILTER (WHERE position IS NOT NULL AND accepted)))
+                  AS providers
+         FROM ingested),
+kinds AS (SELECT count(*) FILTER (WHERE change_type = 'Created') AS created,
+                 count(*) FILTER (WHERE change_type = 'Updated') AS updated,
+                 count(*) FILTER (WHERE change_type = 'None') AS unchanged FROM changes)
+SELECT fetched, created, updated, unchanged, failed, created + updated AS rows_affected, providers,
+       CASE WHEN accepted_rows > 0 THEN round((created + updated) * 100.0 / accepted_rows, 2) ELSE 0.0 END
+         :: DOUBLE AS change_rate,
+       true AS is_successful, CAST(0 AS BIGINT) AS duration_ms
+FROM feed, kinds"""
+
+_ISO_MICROS = "strftime({0}, '%Y-%m-%dT%H:%M:%S.%fZ')"
+_METRICS_JSON = ("to_json(struct_pack(views := {0}views, likes := {0}likes, duration_seconds := {0}duration_seconds, "
+                 "reading_time_minutes := {0}reading_time_minutes, reactions := {0}reactions, comments := {0}comments))")
+
+# Changed fields of Updated rows in order, with text renderings (a WITH clause).
+_DIFFS_SQL = f"""{_CHANGES_SQL},
+pairs AS (SELECT c.*, d.title AS o_title, d.published_at AS o_published_at, d.categories AS o_categories,
+                 d.views AS o_views, d.likes AS o_likes, d.duration_seconds AS o_duration_seconds,
+                 d.reading_time_minutes AS o_reading_time_minutes, d.reactions AS o_reactions, d.comments AS o_comments
+          FROM changes c LEFT JOIN decoded d ON d.id = c.id WHERE c.change_type IN ('Created', 'Updated')),
+listed AS (
+  SELECT id, change_type, list_filter([
+    CASE WHEN title IS DISTINCT FROM o_title
+         THEN struct_pack(field := 'Title', old := o_title, new := title, significant := true) END,
+    CASE WHEN published_at IS DISTINCT FROM o_published_at
+         THEN struct_pack(field := 'PublishedAt', old := {_ISO_MICROS.format('o_published_at')},
+                          new := {_ISO_MICROS.format('published_at')}, significant := false) END,
+    CASE WHEN categories IS DISTINCT FROM o_categories
+         THEN struct_pack(field := 'Categories', old := to_json(o_categories)::VARCHAR, new := to_json(categories)::VARCHAR,
+                          significant := true) END,
+    CASE WHEN {_METRICS_JSON.format('o_')} IS DISTINCT FROM {_METRICS_JSON.format('')}
+         THEN struct_pack(field := 'Metrics', old := {_METRICS_JSON.format('o_')}::VARCHAR,
+                          new := {_METRICS_JSON.format('')}::VARCHAR, significant := true) END,
+    CASE WHEN abs(new_score - old_score) > 0.01
+         THEN struct_pack(field := 'Score', old := CAST(old_score AS VARCHAR), new := CAST(new_score AS VARCHAR),
+                          significant := abs(new_score - old_score) > 10) END,
+    CASE WHEN source_provider IS DISTINCT FROM old_source_provider
+         THEN struct_pack(field := 'SourceProvider', old := old_source_provider, new := source_provider,
+                          significant := false) END
+  ], lambda f: f IS NOT NULL) AS fields
+  FROM pairs)"""
+
+DIFF_FIELDS_SQL = f"""WITH {_DIFFS_SQL}
+SELECT id, CAST(generate_subscripts(fields, 1) AS INT) AS ordinal, unnest(fields).field AS field,
+       unnest(fields).old AS old, unnest(fields).new AS new, unnest(fields).significant AS significant
+FROM listed WHERE change_type = 'Updated'"""
+
+BUILD_CHANGE_LOG_SQL = f"""WITH {_DIFFS_SQL}
+SELECT sha256({_BATCH_SQL} || '|' || c.id || '|log') AS log_id, c.id AS content_id, c.change_type,
+       c.old_hash AS previous_hash, c.new_hash,
+       CASE WHEN c.change_type = 'Updated' AND len(l.fields) > 0
+            THEN to_json(list_transform(l.fields, lambda f: struct_pack(Field := f.field, Old := f.old, New := f.new)))::VARCHAR
+       END AS changed_fields,
+       c.old_score AS previous_score, c.new_score, c.source_provider, {_AS_OF_LIT} AS detected_at,
+       {_BATCH_SQL} AS sync_batch_id
+FROM changes c JOIN listed l ON l.id = c.id"""

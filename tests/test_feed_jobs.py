@@ -275,6 +275,11 @@ FEED_SQL_CASES = [
     ("update_existing", FJ.update_existing, FJ.UPDATE_EXISTING_SQL),
     ("upsert_catalog", FJ.upsert_catalog, FJ.UPSERT_CATALOG_SQL),
     ("sync_catalog", FJ.sync_catalog, FJ.SYNC_CATALOG_SQL),
+    ("build_item_events", FJ.build_item_events, FJ.BUILD_ITEM_EVENTS_SQL),
+    ("build_batch_events", FJ.build_batch_events, FJ.BUILD_BATCH_EVENTS_SQL),
+    ("sync_summary", FJ.sync_summary, FJ.SYNC_SUMMARY_SQL),
+    ("diff_fields", FJ.diff_fields, FJ.DIFF_FIELDS_SQL),
+    ("build_change_log", FJ.build_change_log, FJ.BUILD_CHANGE_LOG_SQL),
 ]
 
 

@@ -603,3 +603,36 @@ SELECT sha256({_BATCH_SQL} || '|' || c.id || '|log') AS log_id, c.id AS content_
        c.old_score AS previous_score, c.new_score, c.source_provider, {_AS_OF_LIT} AS detected_at,
        {_BATCH_SQL} AS sync_batch_id
 FROM changes c JOIN listed l ON l.id = c.id"""
+
+_INT_TEXT = "CASE WHEN regexp_matches(trim({0}), '^[+-]?[0-9]+$') THEN TRY_CAST(trim({0}) AS INTEGER) END"
+
+INGEST_REPORT_SQL = f"""WITH {_BOTH_FEEDS_SQL},
+json_pages AS (
+  SELECT page_id, ok, CASE WHEN ok AND json_type(doc) = 'OBJECT' THEN {_ci_json('doc', 'pagination')} END AS pag
+  FROM (SELECT page_id, coalesce(json_valid(body), false) AS ok,
+               CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS doc FROM json_feed)),
+json_paging AS (
+  SELECT 'provider1' AS provider, page_id, ok,
+         CASE WHEN json_type(pag) = 'OBJECT' THEN {_INT_TEXT.format(_ci_text('pag', 'total'))} END AS declared_total,
+         CASE WHEN json_type(pag) = 'OBJECT' THEN {_INT_TEXT.format(_ci_text('pag', 'page'))} END AS page,
+         CASE WHEN json_type(pag) = 'OBJECT' THEN {_INT_TEXT.format(_ci_text('pag', 'per_page'))} END AS page_size
+  FROM json_pages),
+xml_paging AS (
+  SELECT 'provider2' AS provider, page_id, ok,
+         CASE WHEN ok THEN {_INT_TEXT.format(_xml_text('meta', 'total_count'))} END AS declared_total,
+         CASE WHEN ok THEN {_INT_TEXT.format(_xml_text('meta', 'current_page'))} END AS page,
+         CASE WHEN ok THEN {_INT_TEXT.format(_xml_text('meta', 'items_per_page'))} END AS page_size
+  FROM (SELECT page_id, regexp_matches(body, {_XML_ROOT}) AND ends_with(rtrim(body), '</feed>') AS ok,
+               regexp_extract(body, '(?s)<meta>(.*?)</meta>', 1) AS meta FROM xml_feed)),
+paging AS (SELECT * FROM json_paging UNION ALL SELECT * FROM xml_paging),
+counts AS (SELECT source_provider AS provider, page_id, count(*) AS items, count(*) FILTER (WHERE accepted) AS accepted,
+                  sum(error_count) AS errors
+           FROM ingested WHERE position IS NOT NULL GROUP BY 1, 2)
+SELECT p.provider, p.page_id, coalesce(c.items, 0) AS items, coalesce(c.accepted, 0) AS accepted,
+       coalesce(c.items, 0) - coalesce(c.accepted, 0) AS rejected,
+       CASE WHEN NOT p.ok THEN 1 ELSE coalesce(c.errors, 0) END :: BIGINT AS errors,
+       p.declared_total, p.page, p.page_size,
+       CAST(CASE WHEN p.page_size IS NULL OR p.page_size <= 0 OR p.declared_total IS NULL THEN 0
+                 ELSE ceil(p.declared_total / p.page_size) END AS INTEGER) AS total_pages,
+       NOT p.ok AS feed_error
+FROM paging p LEFT JOIN counts c ON c.provider = p.provider AND c.page_id = p.page_id"""

@@ -280,6 +280,7 @@ FEED_SQL_CASES = [
     ("sync_summary", FJ.sync_summary, FJ.SYNC_SUMMARY_SQL),
     ("diff_fields", FJ.diff_fields, FJ.DIFF_FIELDS_SQL),
     ("build_change_log", FJ.build_change_log, FJ.BUILD_CHANGE_LOG_SQL),
+    ("ingest_report", FJ.ingest_report, FJ.INGEST_REPORT_SQL),
 ]
 
 

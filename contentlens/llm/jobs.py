@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlens.llm import encoding, token_counts, token_files, url_rules
+from contentlens.llm import decontamination, encoding, mixing, token_counts, token_files, url_rules
 from contentlens.session import load_table
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -48,3 +48,25 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load_table(spark, data_dir, "pages").select("page_id", "url")
     judged = url_rules.judge_urls(pages, url_rules.rule_table(spark, URL_RULES))
     return judged.select("page_id", "judged.*")
+
+
+def find_leaked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which items."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_leaks(docs, load_table(spark, data_dir, "benchmark"))
+    hit = decontamination.covered_words(F.col("spans"))
+    return found.select(
+        "doc.doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
+        (hit > 0).alias("contaminated"),
+    )
+
+
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document the mix of sources takes."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    planned = mixing.plan_mix(docs, mixing.word_count(F.col("text")), mixing.MixTargets())
+    return planned.select("doc_id", "mixed.*")

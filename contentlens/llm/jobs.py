@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contentlens.llm import decontamination, encoding, mixing, token_counts, token_files, url_rules
+from contentlens.llm import (
+    decontamination, encoding, mixing, neighbours, quality, token_counts, token_files, toxicity, url_rules,
+)
 from contentlens.session import load_table
 
 #: Host, path and verdict of the crawl's URL rules.
@@ -70,3 +72,28 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     planned = mixing.plan_mix(docs, mixing.word_count(F.col("text")), mixing.MixTargets())
     return planned.select("doc_id", "mixed.*")
+
+
+def rate_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of toxic language in every document, learned from the labels."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return toxicity.rate_toxicity(docs, labels).select("doc_id", "rated.*")
+
+
+def quality_ratings(labels: DataFrame) -> DataFrame:
+    """Labels as quality grades: 0 poor, 1 sound but toxic, 2 sound and clean."""
+    return labels.select("doc_id", (F.col("quality") * (2 - F.col("toxic"))).alias("grade"))
+
+
+def rate_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected quality grade of every document and whether it is worth keeping, learned from the labels."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = load_table(spark, data_dir, "labels")
+    return quality.rate_quality(docs, quality_ratings(labels)).select("doc_id", "rated.*")
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth one, among all others."""
+    table = load_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(table, "vec_id", "embedding", F.col("vec_id") % 50 == 0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.llm import (
-    decontamination, encoding, mixing, neighbours, quality, token_counts, token_files, toxicity, url_rules,
+    decontamination, encoding, jaccard_join, mixing, neighbours, quality, token_counts, token_files, toxicity, url_rules,
 )
 from contentlens.session import load_table
 
@@ -97,3 +97,8 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors found for every fiftieth one, among all others."""
     table = load_table(spark, data_dir, "embeddings")
     return neighbours.nearest(table, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
+
+
+def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return jaccard_join.group_similar(load_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.llm import (
-    decontamination, encoding, jaccard_join, mixing, neighbours, quality, token_counts, token_files, toxicity, url_rules,
+    decontamination, encoding, jaccard_join, mixing, neighbours, passages, quality, token_counts, token_files, toxicity, url_rules,
 )
 from contentlens.session import load_table
 
@@ -102,3 +102,8 @@ def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.group_similar(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every occurrence of a long passage that several documents share."""
+    return passages.find_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))

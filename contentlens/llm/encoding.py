@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterable
 #: Split pattern that belongs to the byte-level rank files.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded words that one task remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a task remembers; common words come early, later ones are encoded when they occur.
+REMEMBERED_WORDS = 200_000
 
 _STOP = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,])")
 
@@ -63,10 +63,11 @@ class WordEncoder:
             return self._encode([data.decode()])[0]
         pieces = _STOP.sub(b" ", data).lower().split()
         known = self._known
-        new = {x for x in pieces if x not in known}
+        new = list(set(pieces).difference(known))
         if new:
-            if len(known) + len(new) > REMEMBERED_WORDS:
-                known.clear()
-                new = set(pieces)
             known.update(zip(new, self._encode(x.decode() for x in new)))
-        return b"".join(map(known.__getitem__, pieces))
+        ids = b"".join(map(known.__getitem__, pieces))
+        if len(known) > REMEMBERED_WORDS:
+            for piece in new:
+                del known[piece]
+        return ids

@@ -24,8 +24,8 @@ FEATURES = 1 << 20
 SAMPLE_ROWS = 8000
 #: Least correlation with the grade at which a feature gets a weight, and in how many standard errors.
 CORRELATION, ERRORS = 0.12, 4.0
-#: Words whose weights a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose weights a task remembers; common words come early.
+REMEMBERED_WORDS = 200_000
 
 _MARKS = re.compile(rb"[\x21-\x2f\x3a-\x40\x5b-\x60\x7b-\x7e]+")
 _SHAPE = bytes(
@@ -178,15 +178,17 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text") -> Dat
             for i, data in enumerate(batch.column(1)):
                 words = (data.as_py() or b"").split()
                 distinct = set(words)
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                for word in distinct.difference(known):
+                new = distinct.difference(known)
+                for word in new:
                     known[word] = sum(weights.get(x, 0.0) for x in _word_features(word))
                 if density and words:
                     total = sum(map(known.__getitem__, words)) + weights.get(_REPEAT, 0.0) * _repeats(words)
                     scores[i] = total / len(words)
                 else:
                     scores[i] = math.fsum(map(known.__getitem__, distinct))
+                if len(known) > REMEMBERED_WORDS:
+                    for word in new:
+                        del known[word]
             tail = _sigmoid(scores[:, None] - thresholds[None, :])
             expected = grades[0] + tail @ np.diff(grades) if len(grades) else [None] * len(scores)
             yield pa.record_batch({

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contentlens.llm.encoding import WordEncoder
 from contentlens.llm.huffman import Decoder, Encoder, code_lengths
-from contentlens.llm.storage import written
+from contentlens.llm.storage import in_parts, written
 from contentlens.session import run_folder
 
 #: A block closes once it holds this many ids; a longer document is a block of its own.
@@ -36,7 +36,7 @@ def _encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in in_parts(batches):
             ids = []
             for data in batch.column(1):
                 found = np.frombuffer(encoder(data.as_py() or b""), "<u4")
@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str |
             return pa.RecordBatch.from_pylist([row], _BLOCK_ARROW)
 
         kept, expected = 0, None
-        for batch in batches:
+        for batch in in_parts(batches):
             for doc_id, size, ids, start in zip(*(column.to_pylist() for column in batch.columns)):
                 if held and (kept >= BLOCK_IDS or start != expected):
                     yield block()

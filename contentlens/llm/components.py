@@ -22,6 +22,15 @@ def _gather(links: DataFrame) -> DataFrame:
     return moved.union(least).distinct()
 
 
+def _unsettled(links: DataFrame) -> DataFrame:
+    """Nodes that link to several smaller ones, or to one that links further."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1))
+    )
+    ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return ends.where("up > 1 or (up = 1 and down = 1)")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every node with a link to a smaller one.
 
@@ -30,10 +39,8 @@ def components(links: DataFrame) -> DataFrame:
     and no component is ever gathered.  Roots themselves have no row.
     """
     a, b = links.columns
-    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
-    links, before = written(links, "links"), None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        links, before = written(_gather(_to_smallest(links)), "links"), state
+    links = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"))
+    links = written(links.distinct(), "links")
+    while _unsettled(links).take(1):
+        links = written(_gather(_to_smallest(links)), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -22,10 +22,10 @@ from contentlens.llm.text import WHITE_SPACE, mix, shingle_hashes, word_hashes
 
 #: Words in an n-gram, and the least similarity in percent.
 SHINGLE, PERCENT = 5, 80
-#: Groups of elements counted in a set's point.
-GROUPS = 64
+#: Fewest groups of elements counted in a set's point; larger sets have a group for every few elements.
+GROUPS, GROUP_ELEMENTS = 64, 4
 #: Cells of the table that estimates how frequent an element is.
-CELLS = 1 << 20
+CELLS = 1 << 18
 #: Sets of a block that one R-tree holds; larger blocks are searched part by part.
 BLOCK_SETS = 2048
 
@@ -40,6 +40,30 @@ def _key_of(elements: np.ndarray) -> int:
     return int(mix(np.array([np.bitwise_xor.reduce(mix(elements)) + np.uint64(len(elements))]))[0].view(np.int64))
 
 
+def _point_of(elements: np.ndarray) -> bytes:
+    """Element counts by hash group, one byte each; the number of groups is a power of two."""
+    groups = GROUPS
+    while groups * GROUP_ELEMENTS < len(elements):
+        groups *= 2
+    while True:
+        counts = np.bincount(((elements >> np.uint64(32)) % np.uint64(groups)).astype(np.int64), minlength=groups)
+        if counts.max(initial=0) < 256:
+            return counts.astype(np.uint8).tobytes()
+        groups *= 2
+
+
+def _fold(point: bytes, groups: int) -> np.ndarray:
+    """A point with its groups merged into fewer."""
+    return np.frombuffer(point, np.uint8).reshape(-1, groups).sum(axis=0, dtype=np.int64)
+
+
+def _may_overlap(one: bytes, two: bytes) -> bool:
+    """Whether the summed minima of two points leave room for the least similarity."""
+    groups = min(len(one), len(two))
+    one, two = _fold(one, groups), _fold(two, groups)
+    return np.minimum(one, two).sum() * (100 + PERCENT) >= needed_overlap(one.sum(), two.sum(), PERCENT)
+
+
 def _describe(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, set key and point; and rows that hold element counts only."""
 
@@ -52,8 +76,7 @@ def _describe(docs: DataFrame) -> DataFrame:
                 np.add.at(cells, elements % np.uint64(CELLS), np.uint32(1))
                 sizes.append(len(elements))
                 keys.append(_key_of(elements) if len(elements) else None)
-                groups = (elements >> np.uint64(40)) % np.uint64(GROUPS)
-                points.append(np.bincount(groups.astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
+                points.append(_point_of(elements))
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "set": pa.array(keys, pa.int64()),
                 "point": pa.array(points, pa.binary()), "cells": pa.nulls(len(sizes), pa.binary()),
@@ -130,17 +153,13 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b")
 
 
-def _similar(pairs: DataFrame, points: DataFrame, elements: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, points: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets that are similar: bounded by their points, then compared element by element."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            one, two = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64) for c in (2, 3)
-            )
-            most = np.minimum(one, two).sum(axis=1) * (100 + PERCENT)
-            keep = most >= needed_overlap(one.sum(axis=1), two.sum(axis=1), PERCENT)
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            keep = [_may_overlap(*x) for x in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -151,7 +170,9 @@ def _similar(pairs: DataFrame, points: DataFrame, elements: DataFrame) -> DataFr
                 keep.append(overlap * (100 + PERCENT) >= needed_overlap(len(one), len(two), PERCENT))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    likely = _with_both(pairs, points, "point").mapInArrow(bound, "a long, b long")
+    likely = written(_with_both(pairs, points, "point").mapInArrow(bound, "a long, b long"), "likely")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    elements = _elements_of(docs, described, wanted)
     return written(_with_both(likely, elements, "elements").mapInArrow(compare, "a long, b long"), "similar")
 
 
@@ -186,8 +207,8 @@ def _search_blocks(blocks: DataFrame, points: DataFrame) -> DataFrame:
             rest = table.slice(starts[whole]) if batch is not None else None
             found = [_search_cell(table.slice(a, b - a)) for a, b in zip(starts[:whole], starts[1 : whole + 1])]
             if found:
-                one, two = (np.concatenate(x) for x in zip(*found))
-                yield pa.record_batch({"a": pa.array(one), "b": pa.array(two)})
+                pairs = np.unique(np.concatenate([np.stack(x, axis=1) for x in found]), axis=0)
+                yield pa.record_batch({"a": pa.array(pairs[:, 0]), "b": pa.array(pairs[:, 1])})
 
     ordered = cells.repartition("cell").sortWithinPartitions("cell")
     return ordered.mapInArrow(search, "a long, b long").distinct()
@@ -201,12 +222,20 @@ def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
 
 def _search_cell(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     sets, roots = cell["set"].to_numpy(), cell["root"].to_numpy()
-    points = np.frombuffer(b"".join(cell["point"].to_pylist()), "<u4").reshape(-1, GROUPS).astype(np.int64)
-    held, asks = np.flatnonzero(cell["held"]), np.flatnonzero(cell["asks"])
-    query, row = CountTree(points[held], PERCENT).pairs(points[asks])
-    one, two = asks[query], held[row]
-    new = roots[one] != roots[two]
-    one, two = sets[one[new]], sets[two[new]]
+    held, asks = cell["held"].to_numpy(), cell["asks"].to_numpy()
+    raw = cell["point"].to_pylist()
+    groups = np.array([len(x) for x in raw])
+    pairs = []
+    # Similar sets have equally many groups, or one has twice as many as the other.
+    for width in np.unique(groups):
+        near = np.flatnonzero((groups == width) | (groups == 2 * width))
+        points = np.array([_fold(raw[i], width) for i in near])
+        tree_rows, query_rows = np.flatnonzero(held[near]), np.flatnonzero(asks[near])
+        query, row = CountTree(points[tree_rows], PERCENT).pairs(points[query_rows])
+        one, two = near[query_rows[query]], near[tree_rows[row]]
+        new = (roots[one] != roots[two]) & (np.minimum(groups[one], groups[two]) == width)
+        pairs.append((sets[one[new]], sets[two[new]]))
+    one, two = (np.concatenate(x) for x in zip(*pairs))
     return np.minimum(one, two), np.maximum(one, two)
 
 
@@ -226,18 +255,26 @@ def group_similar(docs: DataFrame) -> DataFrame:
     points = written(rows.where("set is not null").groupBy("set").agg(F.first("point").alias("point")), "points")
 
     posted = _first_elements(docs, _frequency_ranks(described))
-    common = posted.groupBy("element").agg(F.min("set").alias("hub"), F.max("set").alias("last")).where("hub <> last")
-    shared = written(posted.join(common.select("element", "hub"), "element").distinct(), "shared")
-    elements = _elements_of(docs, described, shared.select("set").distinct())
-    links = _similar(shared.where("set <> hub").select(F.col("hub").alias("a"), F.col("set").alias("b")).distinct(), points, elements)
+    common = posted.groupBy("element").agg(
+        F.min("set").alias("low"), F.max("set").alias("high"), F.count("*").alias("sets")
+    ).where("low <> high")
+    shared = written(posted.join(common.select("element", "sets"), "element").distinct(), "shared")
+    # A text that many near copies derive from shares more with them than they do with each other.
+    centrality = shared.groupBy("set").agg(F.sum("sets").alias("shares"))
+    central = shared.join(centrality, "set").groupBy("element").agg(F.max(F.struct("shares", "set")).alias("most"))
+    shared = shared.select("element", "set")
+    first_pairs = shared.join(central, "element").where("set <> most.set").select(
+        F.least("set", "most.set").alias("a"), F.greatest("set", "most.set").alias("b")
+    ).distinct()
+    links = _similar(first_pairs, points, docs, described)
 
     roots = components(links)
     blocks = shared.join(roots, shared["set"] == roots["node"], "left").select(
         "element", "set", F.coalesce("root", "set").alias("root")
     )
-    links = links.union(_similar(_search_blocks(blocks, points), points, elements))
-
-    roots = components(links)
+    more = _similar(_search_blocks(blocks, points), points, docs, described)
+    if more.take(1):
+        roots = components(links.union(more))
     firsts = rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))
     named = firsts.join(roots, firsts["set"] == roots["node"], "left").select(
         "set", "first", F.coalesce("root", "set").alias("root")

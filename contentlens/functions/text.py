@@ -10,8 +10,8 @@ TOKEN_PATTERN = r"[\p{L}\p{N}]+"
 
 
 def is_blank(c: Column) -> Column:
-    """True for null, empty or white-space-only text."""
-    return c.isNull() | (F.length(F.regexp_replace(c, r"^\s+", "")) == 0)
+    """True for null, empty or white-space-only text; Unicode white space counts."""
+    return c.isNull() | c.rlike(r"(?U)\A\s*\z")
 
 
 def utf16_length(c: Column) -> Column:

@@ -7,7 +7,6 @@ or repeated event simply re-projects current state.
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,10 +14,6 @@ from pyspark.sql import functions as F
 from contentlens.config import AS_OF
 from contentlens.functions.dates import ts_lit
 
-# At most this many ids go into one batch-event row; larger runs are split into
-# hash chunks (each chunk is one row sharing the batch id).
-MAX_IDS_PER_EVENT = 100_000
-
 BATCH_EVENT_COLUMNS = ["batch_id", "change_type", "source_provider", "processed_at", "n_ids", "content_ids", "metadata"]
 
 
@@ -29,15 +24,13 @@ def build_batch_events(
     change_types: tuple[str, ...] = ("Created", "Updated"),
     event_type: str | None = None,
     provider: str | None = None,
-    max_ids: int = MAX_IDS_PER_EVENT,
 ) -> DataFrame:
     """One event per run: created ids, then updated ids, typed Created, Updated or Mixed.
 
     Only Mixed carries ``created_count`` and ``updated_count``.  The provider is the
     smallest among changed rows.  No changed row means no event.  A rescoring run passes
-    ``event_type='ScoreUpdated'`` and ``provider='TimeService'``.  Runs with more than
-    ``max_ids`` ids are split into chunks by id hash so no single task holds the whole list;
-    type and counts describe the whole run and chunks carry ``chunk``/``chunks`` metadata.
+    ``event_type='ScoreUpdated'`` and ``provider='TimeService'``.  A run is one
+    event whatever its size, so the event's id list is as long as the run.
     """
     changed = changes.where(F.col("change_type").isin(*change_types)).select(
         "id", "change_type", F.col("new_source_provider").alias("provider")
@@ -56,19 +49,14 @@ def build_batch_events(
         event_type = "Mixed" if totals["n_created"] and totals["n_updated"] else (
             "Created" if totals["n_created"] else "Updated"
         )
-    chunks = max(1, math.ceil(total / max_ids))
     meta = {}
     if event_type == "Mixed":
         meta = {"created_count": str(totals["n_created"]), "updated_count": str(totals["n_updated"])}
-    keyed = changed.withColumn("_chunk", F.pmod(F.xxhash64("id"), F.lit(chunks)) if chunks > 1 else F.lit(0))
     order = F.when(F.col("change_type") == "Created", F.lit(0)).otherwise(F.lit(1))
-    grouped = keyed.groupBy("_chunk").agg(
+    grouped = changed.agg(
         F.sort_array(F.collect_list(F.struct(order.alias("k"), F.col("id").alias("id")))).alias("_ids")
     )
     meta_col = F.create_map(*[x for k, v in meta.items() for x in (F.lit(k), F.lit(v))]) if meta else F.create_map().cast("map<string,string>")
-    if chunks > 1:
-        meta_col = F.map_concat(meta_col, F.create_map(
-            F.lit("chunk"), F.col("_chunk").cast("string"), F.lit("chunks"), F.lit(str(chunks))))
     return grouped.select(
         F.lit(batch_id).alias("batch_id"),
         F.lit(event_type).alias("change_type"),

@@ -18,7 +18,7 @@ from contentlens.config import AS_OF
 from contentlens.functions.dates import parse_iso, ts_lit
 from contentlens.functions.durations import iso_seconds, minutes_seconds
 from contentlens.functions.text import is_blank, utf16_length
-from contentlens.sources.feeds import read_canonical_envelopes, read_json_pages, read_xml_pages
+from contentlens.sources.feeds import is_json, read_canonical_envelopes, read_json_pages, read_xml_pages
 
 JSON_PROVIDER = "provider1"
 XML_PROVIDER = "provider2"
@@ -328,7 +328,7 @@ def ingest_canonical_feed_strict(envelopes: DataFrame) -> DataFrame:
 
     parsed = envelopes.select(
         "envelope_id", "received_at",
-        F.try_parse_json(F.col("body")).isNotNull().alias("envelope_ok"),
+        is_json(F.col("body")).alias("envelope_ok"),
         F.from_json(F.col("body"), CANONICAL_SCHEMA).alias("doc"),
     )
     known = F.forall(

@@ -166,7 +166,7 @@ def sync_ingested(
 
     events = E.build_batch_events(changes, batch_id, as_of)
     event_rows = events.select(
-        F.sha2(F.concat_ws("|", "batch_id", F.coalesce(F.col("metadata")["chunk"], F.lit("0"))), 256).alias("event_id"),
+        F.sha2(F.col("batch_id"), 256).alias("event_id"),
         *E.BATCH_EVENT_COLUMNS,
     )
     routed = E.route_events(event_rows.drop("n_ids"), E.build_item_events(changes, batch_id, as_of).limit(0))

@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 _STR_MAP = "map<string,string>"
 
 
+def is_json(body: Column) -> Column:
+    """Whether a text is valid JSON; an object may repeat keys."""
+    return F.json_object_keys(body).isNotNull() | F.try_parse_json(body).isNotNull()
+
+
 def _get_ci(m: Column, key: str) -> Column:
     """Value of ``key`` in a string map, matching the key regardless of letter case."""
     hits = F.filter(F.map_entries(m), lambda e: F.lower(e["key"]) == key.lower())
@@ -30,10 +35,14 @@ def read_json_pages(pages: DataFrame) -> DataFrame:
     parsed = pages.select(
         "page_id",
         "fetched_at",
-        F.try_parse_json(F.col("body")).isNotNull().alias("page_ok"),
+        is_json(F.col("body")).alias("page_ok"),
         doc.alias("doc"),
     )
-    contents = F.from_json(_get_ci(F.col("doc"), "contents"), f"array<{_STR_MAP}>")
+    # Elements are read one by one: one that is no object becomes an item without fields.
+    contents = F.from_json(_get_ci(F.col("doc"), "contents"), "array<string>")
+    contents = F.transform(
+        contents, lambda e: F.coalesce(F.from_json(e, _STR_MAP), F.create_map().cast(_STR_MAP))
+    )
     paging = F.from_json(_get_ci(F.col("doc"), "pagination"), _STR_MAP)
     with_items = parsed.select(
         "page_id",
@@ -71,18 +80,21 @@ XML_SCHEMA = (
     "meta struct<total_count:string, current_page:string, items_per_page:string>, _corrupt_record string"
 )
 
-# The document must be a <feed>, optionally after an XML declaration.
-_FEED_ROOT = r"^\s*(<\?xml[^>]*\?>)?\s*<feed[\s>/]"
+# The document must be one <feed>; declarations, instructions and comments may stand around it.
+_MISC = r"(?:\s|<\?[^>]*\?>|<!--(?:(?!-->)[\s\S])*+-->)*+"
+_FEED_START = rf"\A\uFEFF?{_MISC}<feed[\s>/]"
+_FEED_END = rf"(?:</feed\s*>|/>){_MISC}\z"
 
 
 def read_xml_pages(pages: DataFrame) -> DataFrame:
     """XML provider pages -> item rows with raw text fields (entities decoded, spaces kept)."""
+    body = F.regexp_replace("body", r"\A\uFEFF", "")
     doc = F.from_xml(
-        F.col("body"),
+        body,
         XML_SCHEMA,
         {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    parsed = pages.select("page_id", "fetched_at", F.col("body").rlike(_FEED_ROOT).alias("root_ok"), doc.alias("doc"))
+    parsed = pages.select("page_id", "fetched_at", (F.col("body").rlike(_FEED_START) & F.col("body").rlike(_FEED_END)).alias("root_ok"), doc.alias("doc"))
     ok = F.col("root_ok") & F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     with_items = parsed.select(
         "page_id",
@@ -133,7 +145,7 @@ def read_canonical_envelopes(envelopes: DataFrame) -> DataFrame:
     parsed = envelopes.select(
         "envelope_id",
         "received_at",
-        F.try_parse_json(F.col("body")).isNotNull().alias("envelope_ok"),
+        is_json(F.col("body")).alias("envelope_ok"),
         F.from_json(F.col("body"), CANONICAL_SCHEMA).alias("doc"),
     )
     return parsed.select(

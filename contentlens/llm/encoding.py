@@ -5,15 +5,19 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Callable, Iterable
+import struct
+from collections.abc import Callable
 
 #: Split pattern that belongs to the byte-level rank files.
 RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Words whose ids a task remembers; common words come early, later ones are encoded when they occur.
-REMEMBERED_WORDS = 200_000
+#: Pieces whose ids are remembered, and the longest of them in bytes; others are encoded whenever they occur.
+REMEMBERED_PIECES, REMEMBERED_BYTES = 300_000, 64
 
-_STOP = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,])")
+#: Latin letters that normalisation leaves alone but for their case, and ASCII marks other than the apostrophe.
+_LETTERS = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u0148\u014a-\u017f]+"
+_MARKS = r"[!-&(-/:-@\[-`{-~]*"
+_WORD = re.compile(f"({_MARKS})({_LETTERS})({_MARKS})")
 
 
 def default_folder() -> str:
@@ -31,43 +35,52 @@ def length_counter(path: str) -> Callable[[str], int]:
     return lambda text: len(encoding.encode_ordinary(text))
 
 
+class _PieceIds(dict):
+    """Ids of the pieces between white space, encoded when first asked for."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        super().__init__()
+        self.whole = Tokenizer.from_file(path)
+        self._word = Tokenizer.from_file(path)
+        self._word.normalizer = None
+        self._word.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        word = _WORD.fullmatch(text)
+        if word is None:
+            ids = to_bytes(self.whole.encode(text, add_special_tokens=False).ids)
+        elif word[1] or word[3]:
+            ids = b"".join(self[part.encode()] for part in word.groups() if part)
+        else:  # a single word, which needs neither normalising nor splitting
+            ids = to_bytes(self._word.encode(text.lower(), add_special_tokens=False).ids)
+        if len(self) < REMEMBERED_PIECES and len(piece) <= REMEMBERED_BYTES:
+            self[piece] = ids
+        return ids
+
+
+def to_bytes(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer that lower-cases and drops white space.
 
-    Such a tokenizer never joins characters across white space, nor an ASCII letter or
-    digit with a following full stop or comma, so a text's ids are the ids of its pieces
-    in order and each distinct piece needs encoding only once.  Texts that may spell a
+    Such a tokenizer never joins characters across white space, nor letters with marks
+    around them, so a text's ids are the ids of its pieces in order and each distinct
+    piece needs encoding only once.  Texts that may spell a
     special token are encoded as they are.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-
-    @property
-    def vocabulary_size(self) -> int:
-        return self._tokenizer.get_vocab_size(with_added_tokens=True)
-
-    def _encode(self, texts: Iterable[str]) -> list[bytes]:
-        import numpy as np
-
-        found = self._tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        self._known = _PieceIds(path)
 
     def __call__(self, data: bytes) -> bytes:
         """Ids of the UTF-8 text ``data``, as little-endian unsigned 32-bit integers."""
         if b"<|" in data:
-            return self._encode([data.decode()])[0]
-        pieces = _STOP.sub(b" ", data).lower().split()
-        known = self._known
-        new = list(set(pieces).difference(known))
-        if new:
-            known.update(zip(new, self._encode(x.decode() for x in new)))
-        ids = b"".join(map(known.__getitem__, pieces))
-        if len(known) > REMEMBERED_WORDS:
-            for piece in new:
-                del known[piece]
-        return ids
+            return to_bytes(self._known.whole.encode(data.decode(), add_special_tokens=False).ids)
+        return b"".join(map(self._known.__getitem__, data.lower().split()))

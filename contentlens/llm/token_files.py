@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contentlens.llm.encoding import WordEncoder
+from contentlens.llm.encoding import WordEncoder, to_bytes
 from contentlens.llm.huffman import Decoder, Encoder, code_lengths
 from contentlens.llm.storage import in_parts, written
 from contentlens.session import run_folder
@@ -34,14 +34,17 @@ _BLOCK_ARROW = pa.schema({
 def _encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """Token ids of every document, written in ascending doc_id order; ``before`` counts ids in the same part."""
 
+    # Python workers keep a broadcast value between tasks, and in it the encoder with the words that it knows.
+    kept = docs.sparkSession.sparkContext.broadcast({})
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = WordEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = WordEncoder(tokenizer)
+        encoder, end = kept.value["encoder"], to_bytes([end_id])
+        part, before = TaskContext.get().partitionId(), 0
         for batch in in_parts(batches):
-            ids = []
-            for data in batch.column(1):
-                found = np.frombuffer(encoder(data.as_py() or b""), "<u4")
-                ids.append(np.append(found, np.uint32(end_id)).astype("<u4"))
-            sizes = np.array([len(x) for x in ids], np.int64)
+            ids = [encoder(data.as_py() or b"") + end for data in batch.column(1)]
+            sizes = np.array([len(x) // 4 for x in ids], np.int64)
             ends = before + np.cumsum(sizes)
             before = int(ends[-1]) if len(ends) else before
             yield pa.record_batch({
@@ -49,7 +52,7 @@ def _encode_in_order(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 "part": pa.array(np.full(len(ids), part, np.int32)),
                 "before": pa.array(ends - sizes),
                 "size": pa.array(sizes),
-                "ids": pa.array((x.tobytes() for x in ids), pa.binary()),
+                "ids": pa.array(ids, pa.binary()),
             })
 
     keys = [F.col("doc_id"), F.xxhash64("text")]
@@ -63,11 +66,10 @@ def _count_ids(encoded: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
-        for batch in batches:
-            for data in batch.column(0):
-                found = np.bincount(np.frombuffer(data.as_py(), "<u4"), minlength=len(total))
-                found[: len(total)] += total
-                total = found
+        for batch in in_parts(batches):
+            found = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(total))
+            found[: len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.record_batch({"id": pa.array(used, pa.int64()), "times": pa.array(total[used], pa.int64())})
 

@@ -109,7 +109,7 @@ BATCH_TOPIC = "content-batch"
 ITEM_TOPIC = "content-changed"
 
 
-def route_events(batch_events: DataFrame, item_events: DataFrame) -> DataFrame:
+def route_events(batch_events: DataFrame, item_events: DataFrame | None = None) -> DataFrame:
     """Destination of each distinct event; batch events without a non-null id are refused.
 
     Columns: event_id, kind, destination, accepted, value (the event as JSON).
@@ -122,6 +122,8 @@ def route_events(batch_events: DataFrame, item_events: DataFrame) -> DataFrame:
         has_ids.alias("accepted"),
         F.to_json(F.struct(*[c for c in batch_events.columns])).alias("value"),
     )
+    if item_events is None:
+        return batch
     items = item_events.dropDuplicates(["event_id"]).select(
         "event_id",
         F.lit("item").alias("kind"),

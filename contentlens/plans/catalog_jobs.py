@@ -5,22 +5,41 @@ Each loads its input tables from ``data_dir`` and returns the result DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.config import AS_OF
+from contentlens.operators import events as E
 from contentlens.operators import monitoring as MON
 from contentlens.operators import quality as Q
 from contentlens.operators import scoring as S
 from contentlens.operators import merge as M
-from contentlens.session import load_table
+from contentlens.plans.sync import write_batch_event
+from contentlens.session import load_table, run_folder
 from contentlens.sources import catalog as CAT
+from contentlens.sources import sinks
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "content_catalog")
 
 
+def _write_scores(catalog: DataFrame, job: str, scores: DataFrame, selected: Column | None = None) -> str:
+    """Write the catalog with new scores in the selected rows to a new folder; returns the folder.
+
+    ``scores`` names the ids of those rows, which one ScoreUpdated event announces.
+    """
+    out = run_folder(catalog.sparkSession, job)
+    sinks.write_table(S.rescored_catalog(catalog, AS_OF, selected), os.path.join(out, "catalog"))
+    batch_id = f"{job}-{os.path.basename(out)}"
+    changes = scores.select("id", F.lit("Updated").alias("change_type"), F.lit(None).cast("string").alias("new_source_provider"))
+    event = E.build_batch_events(changes, batch_id, AS_OF, event_type="ScoreUpdated", provider="TimeService")
+    write_batch_event(event, out, batch_id)
+    return out
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with decoded metric columns."""
     return CAT.read_catalog(_catalog(spark, data_dir))
@@ -37,13 +56,19 @@ def score_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row rescored at the default as-of time."""
-    return S.rescore_all(_catalog(spark, data_dir), AS_OF).select("id", "type", "previous_score", "new_score", "is_error")
+    """Every row rescored at the default as-of time; writes the new catalog and its event."""
+    catalog = _catalog(spark, data_dir)
+    scores = S.rescore_all(catalog, AS_OF).select("id", "type", "previous_score", "new_score", "is_error")
+    _write_scores(catalog, "rescore_all", scores)
+    return scores
 
 
 def rescore_drifted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows whose score drifts by more than a cent."""
-    return S.rescore_drifted(_catalog(spark, data_dir), AS_OF)
+    """Rows whose score drifts by more than a cent; writes a catalog in which only these change, and its event."""
+    catalog = _catalog(spark, data_dir)
+    scores = S.rescore_drifted(catalog, AS_OF)
+    _write_scores(catalog, "rescore_drifted", scores, S.has_drifted(AS_OF))
+    return scores
 
 
 def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +77,17 @@ def threshold_crossings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rescoring run (last run one day before the default as-of time)."""
-    return S.rescore_daily(_catalog(spark, data_dir), AS_OF).select(
+    """The daily rescoring run (last run one day before the default as-of time).
+
+    Writes the new catalog, its event and the run's summary.
+    """
+    catalog = _catalog(spark, data_dir)
+    scores = S.rescore_daily(catalog, AS_OF).select(
         "id", "type", "published_at", "previous_score", "new_score", "version", "updated_at"
     )
+    out = _write_scores(catalog, "rescore_daily", scores, S.crossed_since_last_run(AS_OF))
+    sinks.write_table(S.rescore_summary(catalog, AS_OF), os.path.join(out, "summary"))
+    return scores
 
 
 def rescore_since(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,24 +39,39 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return SY.plan_changes(_ingested(spark, data_dir), load_table(spark, data_dir, "content_catalog"), AS_OF)
 
 
+def _stored(ingested: DataFrame, job: str) -> DataFrame:
+    """Write a feed's rows, the accepted ones as canonical rows and the others as rejects, to a new folder."""
+    out = run_folder(ingested.sparkSession, job)
+    ingested = sinks.read_back(ingested, sinks.write_table(ingested, os.path.join(out, "ingested")))
+    sinks.write_table(I.accepted_rows(ingested), os.path.join(out, "canonical"))
+    sinks.write_table(I.split_rejects(ingested), os.path.join(out, "rejects"))
+    return ingested.select(*I.INGEST_COLUMNS)
+
+
 def ingest_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """JSON provider pages -> validated canonical video rows."""
-    return I.ingest_json_feed(load_table(spark, data_dir, "json_feed"), AS_OF).select(*I.INGEST_COLUMNS)
+    """JSON provider pages -> validated video rows; writes canonical rows and rejects."""
+    return _stored(I.ingest_json_feed(load_table(spark, data_dir, "json_feed"), AS_OF), "ingest_json_feed")
 
 
 def ingest_xml_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """XML provider pages -> validated canonical video and article rows."""
-    return I.ingest_xml_feed(load_table(spark, data_dir, "xml_feed"), AS_OF).select(*I.INGEST_COLUMNS)
+    """XML provider pages -> validated video and article rows; writes canonical rows and rejects."""
+    return _stored(I.ingest_xml_feed(load_table(spark, data_dir, "xml_feed"), AS_OF), "ingest_xml_feed")
 
 
 def ingest_canonical_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical envelopes -> canonical rows of known types."""
-    return I.ingest_canonical_feed(load_table(spark, data_dir, "canonical_feed"))
+    """Canonical envelopes -> canonical rows of known types; writes unreadable envelopes as rejects."""
+    envelopes = load_table(spark, data_dir, "canonical_feed")
+    rejects = I.canonical_feed_rejects(envelopes)
+    sinks.write_table(rejects, os.path.join(run_folder(spark, "ingest_canonical_feed"), "rejects"))
+    return I.ingest_canonical_feed(envelopes)
 
 
 def ingest_canonical_feed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Canonical envelopes read strictly (unknown types reject the envelope)."""
-    return I.ingest_canonical_feed_strict(load_table(spark, data_dir, "canonical_feed"))
+    """Canonical envelopes read strictly (unknown types reject the envelope); writes the rejects."""
+    envelopes = load_table(spark, data_dir, "canonical_feed")
+    rejects = I.canonical_feed_rejects(envelopes, strict=True)
+    sinks.write_table(rejects, os.path.join(run_folder(spark, "ingest_canonical_feed_strict"), "rejects"))
+    return I.ingest_canonical_feed_strict(envelopes)
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +140,11 @@ def diff_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change-log rows of one sync batch."""
-    return C.build_change_log(_changes(spark, data_dir), DEFAULT_BATCH_ID, AS_OF)
+    """Change-log rows of one sync batch, written as a partition of a change log."""
+    log = C.build_change_log(_changes(spark, data_dir), DEFAULT_BATCH_ID, AS_OF)
+    path = os.path.join(run_folder(spark, "build_change_log"), "change_log")
+    sinks.write_table(log, path, ["sync_batch_id"])
+    return spark.read.schema(log.schema).parquet(path).select(log.columns)
 
 
 def insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,12 +178,14 @@ def build_item_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counters of one sync run (computed without writing; duration 0)."""
+    """Counters of one sync run, written as a run row (the catalog stays as it is; duration 0)."""
     ingested = _ingested(spark, data_dir)
     accepted = I.accepted_rows(ingested)
     changes = SY.plan_changes(ingested, load_table(spark, data_dir, "content_catalog"), AS_OF, on_conflict="reject")
     ok = C.conflicting_ids(accepted).isEmpty()
-    return SY.summarize(ingested, changes, ok, 0)
+    run = SY.summarize(ingested, changes, ok, 0).withColumn("sync_batch_id", F.lit(DEFAULT_BATCH_ID))
+    path = sinks.write_table(run, os.path.join(run_folder(spark, "sync_summary"), "sync_runs"), ["sync_batch_id"])
+    return sinks.read_back(run, path).select(*SY.RUN_COLUMNS)
 
 
 def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,12 @@ def plan_changes(ingested: DataFrame, catalog: DataFrame, as_of=AS_OF, on_confli
     return C.change_set(incoming, catalog, as_of)
 
 
+def write_batch_event(events: DataFrame, folder: str, batch_id: str) -> None:
+    """Write a run's batch event to its destination; a repeated run replaces its own event only."""
+    rows = events.select(F.sha2("batch_id", 256).alias("event_id"), *(c for c in E.BATCH_EVENT_COLUMNS if c != "n_ids"))
+    sinks.write_events(E.route_events(rows), folder, batch_id)
+
+
 def run_sync(
     spark: SparkSession,
     json_pages: DataFrame,
@@ -165,12 +171,7 @@ def sync_ingested(
     sinks.write_table(log, os.path.join(audit_dir, "change_log"), ["sync_batch_id"])
 
     events = E.build_batch_events(changes, batch_id, as_of)
-    event_rows = events.select(
-        F.sha2(F.col("batch_id"), 256).alias("event_id"),
-        *E.BATCH_EVENT_COLUMNS,
-    )
-    routed = E.route_events(event_rows.drop("n_ids"), E.build_item_events(changes, batch_id, as_of).limit(0))
-    sinks.write_events(routed, audit_dir, batch_id)
+    write_batch_event(events, audit_dir, batch_id)
 
     run = _run_row(changes, True)
     return SyncResult(

@@ -18,6 +18,9 @@ from contentlens.llm.storage import running_totals, written
 #: Newton steps in one job, and the relative error in tokens at which they end.
 STEPS, TOLERANCE = 8, 1e-9
 
+#: Most sources whose figures, a row of fixed size each, are broadcast; beyond, joins on the source shuffle.
+BROADCAST_SOURCES = 50_000
+
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -120,11 +123,16 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
     sizes = written(docs.select("source", "__row.*"), "sizes")
     ceiling = float(mix.max_repeats)
     plan = written(tilts(sizes, source_targets(sizes, mix), ceiling), "plan")
+    # One source may hold most documents, so a join that shuffles on the source is the second choice.
+    few = plan.count() <= BROADCAST_SOURCES
+
+    def by_source(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if few else table
 
     rate = F.least(F.lit(ceiling), F.col("prior") * F.exp("tilt"))
     whole = F.floor(rate)
     turn = F.when(rate > whole, F.col("chance") / (rate - whole))  # null: no further copy
-    joined = sizes.join(plan.withColumnRenamed("source", "__source"), F.col("source").eqNullSafe(F.col("__source")))
+    joined = sizes.join(by_source(plan.withColumnRenamed("source", "__source")), F.col("source").eqNullSafe(F.col("__source")))
     turns = joined.groupBy("source", turn.alias("turn")).agg(
         F.sum("size").alias("tokens"), F.count("*").alias("rows"), F.sum(whole * F.col("size")).alias("whole")
     )
@@ -136,13 +144,13 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
         F.greatest(F.round(F.col("target") - F.col("whole")), F.lit(0.0)).cast("long").alias("need"),
     )
     left = F.col("need") - (F.col("before") - F.col("first"))
-    last = turns.where("turn is not null").join(needs, F.col("source").eqNullSafe(F.col("__source"))).where(
+    last = turns.where("turn is not null").join(by_source(needs), F.col("source").eqNullSafe(F.col("__source"))).where(
         (left > 0) & (left <= F.col("tokens"))
     ).select(F.col("source").alias("__last"), F.col("turn").alias("last_turn"), (left / F.col("tokens")).alias("last_part"))
     needs = written(needs.join(last, F.col("__source").eqNullSafe(F.col("__last")), "left").drop("__last"), "mix")
 
     at = F.struct(*(F.col(c) for c in needs.columns)).alias("__plan")
-    planned = docs.join(needs.select("__source", at), docs["source"].eqNullSafe(F.col("__source")))
+    planned = docs.join(by_source(needs.select("__source", at)), docs["source"].eqNullSafe(F.col("__source")))
     rate = F.least(F.lit(ceiling), F.col("__row.prior") * F.exp("__plan.tilt"))
     whole = F.floor(rate)
     turn = F.when(rate > whole, F.col("__row.chance") / (rate - whole))

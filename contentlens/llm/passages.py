@@ -5,6 +5,9 @@ Copied text seldom keeps paragraph breaks, so a paragraph here is any run of
 smallest hash of its word shingles.  As consecutive paragraphs mostly have the same
 smallest shingle, a document posts only a few keys, and two documents that share a
 paragraph share its keys in all bands.
+
+The places that hold a key are then compared with each other, word by word.  Places that a
+chain of matches connects already aren't compared again.
 """
 
 from __future__ import annotations
@@ -24,8 +27,14 @@ from contentlens.llm.text import WHITE_SPACE, mix, shingle_hashes, word_hashes
 SHINGLE, PARAGRAPH, BANDS = 5, 36, 2
 #: Words that must agree, place by place, in a passage: a similarity of 0.8 over this length.
 PASSAGE, SIMILARITY = 50, 0.8
+#: Places that are compared in one go; keys with more are compared part by part.
+BLOCK_PLACES = 2048
+#: Places of a key from which pairs are first bounded by the word pairs they share, and the groups these are counted in.
+MANY_PLACES, GROUPS = 32, 1024
 
 _AGREE = int(np.ceil(PASSAGE * 2 * SIMILARITY / (1 + SIMILARITY)))
+#: Fewest pairs of neighbouring words that two such passages share: every other word parts two.
+_LEAST_PAIRS = PASSAGE - 1 - 2 * (PASSAGE - _AGREE)
 
 
 def _paragraph_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,7 +75,7 @@ def _post(docs: DataFrame) -> DataFrame:
 
 def _surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
     """Add ``around``: 16-bit hashes of the words up to PASSAGE before and after each place (0: no word)."""
-    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "hub")).alias("places"))
+    places = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "parts")).alias("places"))
     texts = docs.join(places.hint("shuffle_hash"), "doc_id").select("doc_id", "data", "places")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,37 +88,141 @@ def _surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
                 around = padded[at[:, None] + np.arange(2 * PASSAGE)]
                 yield pa.record_batch({
                     "key": columns[0], "doc_id": pa.array(np.full(len(at), doc_id.as_py()), pa.int64()),
-                    "place": columns[1], "hub": columns[2], "around": pa.array((x.tobytes() for x in around), pa.binary()),
+                    "place": columns[1], "parts": columns[2], "around": pa.array((x.tobytes() for x in around), pa.binary()),
                 })
 
-    return written(texts.mapInArrow(extract, "key long, doc_id long, place int, hub boolean, around binary"), "around")
+    return texts.mapInArrow(extract, "key long, doc_id long, place int, parts int, around binary")
+
+
+def _align(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which rows of ``one`` and ``two`` (words around a place) agree in a passage, and its first word and end on both sides."""
+    same = (one == two) & (one > 0)
+    total = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
+    agrees = total[:, PASSAGE:] - total[:, :-PASSAGE] >= _AGREE
+    keep = np.flatnonzero(agrees.any(axis=1))
+    place = np.arange(2 * PASSAGE)
+    low = agrees[keep].argmax(axis=1)[:, None]
+    high = (PASSAGE * 2 - agrees[keep][:, ::-1].argmax(axis=1))[:, None]
+    inside = same[keep] & (place >= low) & (place < high)
+    first, end = inside.argmax(axis=1) - PASSAGE, PASSAGE - inside[:, ::-1].argmax(axis=1)
+    whole = end - first >= PASSAGE
+    return keep[whole], np.stack([first, end, first, end], axis=1)[whole]
+
+
+def _pair_counts(around: np.ndarray) -> np.ndarray:
+    """How many pairs of neighbouring words each row has in each of GROUPS groups."""
+    one, two = around[:, :-1].astype(np.uint64), around[:, 1:].astype(np.uint64)
+    group = (mix(one << np.uint64(16) | two) % np.uint64(GROUPS)).astype(np.int64) + np.arange(len(around))[:, None] * GROUPS
+    counts = np.bincount(group[(one > 0) & (two > 0)], minlength=len(around) * GROUPS)
+    return counts.reshape(-1, GROUPS).astype(np.float32)
+
+
+def _candidates(
+    starts: np.ndarray, low: int, high: int, root: np.ndarray, doc_ids: np.ndarray, counts: dict[int, np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of the low-th to high-th row of each block with later rows of it, unless connected or of one document."""
+    sizes = np.diff(starts)
+    few = np.flatnonzero((sizes > low + 1) & (sizes <= MANY_PLACES))
+    for rank in range(low, min(high, MANY_PLACES)):
+        blocks = few[sizes[few] > rank + 1]
+        rest = sizes[blocks] - rank - 1
+        one = np.repeat(starts[blocks] + rank, rest)
+        two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(rest) - rest, rest)
+        new = (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
+        yield one[new], two[new]
+    for block, table in counts.items():
+        start, size = starts[block], sizes[block]
+        for rank in range(low, min(high, size - 1), 256):
+            end = min(rank + 256, high, size - 1)
+            one, two = np.nonzero(table[rank:end] @ table[rank + 1 :].T >= _LEAST_PAIRS)
+            one, two = one + start + rank, two + start + rank + 1
+            new = (one < two) & (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
+            yield one[new], two[new]
+
+
+def _connect(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """``root`` after rows ``one`` and ``two`` are joined pair by pair."""
+    while (root[one] != root[two]).any():
+        to = np.arange(len(root))
+        np.minimum.at(to, np.maximum(root[one], root[two]), np.minimum(root[one], root[two]))
+        root = to[root]
+    return root
+
+
+def _compare_blocks(starts: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of rows that share a passage, and where; blocks of rows begin at ``starts``, which ends with their number.
 
+    All pairs of a block are settled: compared, of one document, or connected by a chain of others.
+    """
+    root, sizes = np.arange(len(doc_ids)), np.diff(starts)
+    counts = {i: _pair_counts(around[starts[i] : starts[i + 1]]) for i in np.flatnonzero(sizes > MANY_PLACES)}
+    ones, twos, stretches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, 4), np.int64)]
+    low, high = 0, 1
+    while low < sizes.max(initial=0) - 1:
+        for one, two in _candidates(starts, low, high, root, doc_ids, counts):
+            for at in range(0, len(one), 512):
+                a, b = one[at : at + 512], two[at : at + 512]
+                new = root[a] != root[b]
+                a, b = a[new], b[new]
+                keep, found = _align(around[a], around[b])
+                a, b = a[keep], b[keep]
+                root = _connect(root, a, b)
+                ones.append(a)
+                twos.append(b)
+                stretches.append(found)
+        low, high = high, 2 * high
+    return np.concatenate(ones), np.concatenate(twos), np.concatenate(stretches)
+
+
+def _match(around: DataFrame) -> DataFrame:
+    """Stretches [first, end) around places that match others of their key; ``link`` is shared by those that match."""
+    around = around.withColumn("id", F.xxhash64("doc_id", "place"))
+    # With several parts, every two of them meet in a block of their own.
+    part = F.pmod("id", "parts").cast("int")
+    blocks = around.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    blocks = blocks.where("parts = 1 or part <> other").select(
+        F.when(F.col("parts") == 1, F.col("key"))
+        .otherwise(F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))).alias("block"),
+        "id", "doc_id", "place", "around",
+    )
 
-def _verify(pairs: DataFrame) -> DataFrame:
-    """Stretches [first, end) of both documents of each pair in which enough words agree."""
+    def compare(table: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids, doc_ids, places = (table[c].to_numpy() for c in ("id", "doc_id", "place"))
+        words = np.frombuffer(b"".join(table["around"].to_pylist()), "<u2").reshape(-1, 2 * PASSAGE)
+        one, two, found = _compare_blocks(starts, doc_ids, words)
+        link, row = np.concatenate([one, one]), np.concatenate([one, two])
+        stretch = np.concatenate([found[:, :2], found[:, 2:]]) + places[row][:, None]
+        return pa.record_batch({
+            "link": pa.array(ids[link]), "doc_id": pa.array(doc_ids[row]), "place": pa.array(places[row]),
+            "first": pa.array(stretch[:, 0], pa.int64()), "end": pa.array(stretch[:, 1], pa.int64()),
+        })
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, 2 * PASSAGE) for c in (5, 6))
-            same = (one == two) & (one > 0)
-            total = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
-            agrees = total[:, PASSAGE:] - total[:, :-PASSAGE] >= _AGREE
-            keep = np.flatnonzero(agrees.any(axis=1))
-            place = np.arange(2 * PASSAGE)
-            low = agrees[keep].argmax(axis=1)[:, None]
-            high = (PASSAGE * 2 - agrees[keep][:, ::-1].argmax(axis=1))[:, None]
-            inside = same[keep] & (place >= low) & (place < high)
-            first, end = inside.argmax(axis=1) - PASSAGE, PASSAGE - inside[:, ::-1].argmax(axis=1)
-            long = end - first >= PASSAGE
-            keep, first, end = keep[long], first[long], end[long]
-            for doc, at in ((1, 2), (3, 4)):
-                places = batch.column(at).to_numpy()[keep]
-                yield pa.record_batch({
-                    "key": batch.column(0).take(pa.array(keep)), "doc_id": batch.column(doc).take(pa.array(keep)),
-                    "first": pa.array(places + first, pa.int64()), "end": pa.array(places + end, pa.int64()),
-                })
+            block = batch.column(0).to_numpy()
+            new = np.flatnonzero(np.diff(block)) + 1
+            if rest and rest[-1].column(0)[-1].as_py() != block[0]:
+                new = np.append(0, new)
+            if not len(new):
+                rest.append(batch)
+                continue
+            whole = pa.Table.from_batches([*rest, batch.slice(0, new[-1])])
+            rest = [batch.slice(new[-1])]
+            yield compare(whole, _starts(whole))
+        if rest:
+            whole = pa.Table.from_batches(rest)
+            yield compare(whole, _starts(whole))
 
-    return pairs.mapInArrow(verify, "key long, doc_id long, first long, end long")
+    # Rows of a document are spread over the block, so that its first few rows meet all others.
+    ordered = blocks.repartition("block").sortWithinPartitions("block", "id", "doc_id", "place")
+    matched = ordered.mapInArrow(search, "link long, doc_id long, place int, first long, end long")
+    return matched.groupBy("link", "doc_id", "place").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+
+
+def _starts(table: pa.Table) -> np.ndarray:
+    """Where the blocks of a table begin, and its number of rows."""
+    return np.concatenate([[0], np.flatnonzero(np.diff(table["block"].to_numpy())) + 1, [len(table)]])
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -127,28 +240,19 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("data")
     )
     posted = _post(docs)
-    # Every occurrence meets two others of its key, the smallest and the largest id; never all of them.
-    common = posted.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low <> high")
-    shared = posted.join(common, "key").select(
-        "key", "doc_id", "place", F.col("doc_id").isin(F.col("low"), F.col("high")).alias("hub")
-    )
-    around = _surroundings(docs, shared)
-    hubs = around.where("hub").select(
-        "key", F.col("doc_id").alias("hub_id"), F.col("place").alias("hub_place"), F.col("around").alias("hub_around")
-    )
-    pairs = around.join(hubs, "key").where("doc_id <> hub_id").select(
-        "key", "doc_id", "place", "hub_id", "hub_place", "around", "hub_around"
-    )
-    matched = _verify(pairs).groupBy("key", "doc_id").agg(F.min("first").alias("first"), F.max("end").alias("end"))
+    common = posted.groupBy("key").agg(
+        F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.ceil(F.count("*") / BLOCK_PLACES).cast("int").alias("parts")
+    ).where("low <> high")
+    matched = _match(_surroundings(docs, posted.join(common.select("key", "parts"), "key")))
 
-    earlier = Window.partitionBy("doc_id").orderBy("first", "end", "key").rowsBetween(Window.unboundedPreceding, -1)
-    upto = Window.partitionBy("doc_id").orderBy("first", "end", "key").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy("doc_id").orderBy("first", "end", "link", "place").rowsBetween(Window.unboundedPreceding, -1)
+    upto = Window.partitionBy("doc_id").orderBy("first", "end", "link", "place").rowsBetween(Window.unboundedPreceding, 0)
     opens = F.coalesce(F.col("first") > F.max("end").over(earlier), F.lit(True))
     matched = matched.withColumn("opens", opens.cast("int")).withColumn("nth", F.sum("opens").over(upto))
     matched = written(matched.withColumn("span", F.xxhash64("doc_id", "nth")), "matched")
 
     spans = matched.groupBy("span", "doc_id").agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"))
-    roots = components(matched.select("span", F.xxhash64("key").alias("by")))
+    roots = components(matched.select("span", F.xxhash64("link").alias("by")))
     spans = spans.join(roots, spans["span"] == roots["node"], "left").withColumn("root", F.coalesce("root", "span"))
     kept = spans.groupBy("root").agg(F.min(F.struct("doc_id", "first_word")).alias("kept"))
     return spans.join(kept, "root").select(

@@ -142,6 +142,42 @@ def test_shared_passages_are_found_and_clean_texts_left(spark, texts):
     assert Counter(r.passage for r in found if not r.remove).most_common(1)[0][1] == 1
 
 
+def spans_of(spark, rows: list[list[str]]) -> dict[int, list[tuple[int, int, int]]]:
+    """Passages found in made-up texts: first word, end and group, by doc_id."""
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(rows)], "doc_id long, text string")
+    found: dict[int, list] = {}
+    for r in passages.find_repeats(docs).orderBy("doc_id", "first_word").collect():
+        found.setdefault(r.doc_id, []).append((r.first_word, r.end_word, r.passage))
+    return found
+
+
+def test_passage_of_frequent_phrases_is_found_between_any_documents(spark):
+    """All phrases of the passage also stand in the first and the last documents, never two in the same order."""
+    rng = random.Random(11)
+    phrases = [sentence(rng, 12) for _ in range(5)]
+
+    def apart(order: list[int]) -> list[str]:
+        return [w for i in order for w in [*sentence(rng, 40), *phrases[i]]] + sentence(rng, 40)
+
+    passage = [w for x in phrases for w in x]
+    # The passage's own phrase borders are frequent too, each with other words around it.
+    borders = [w for i in range(0, 60, 4) for w in [*sentence(rng, 40), *passage[max(i - 6, 0) : i + 12]]]
+    more = [w for i in range(0, 60, 4) for w in [*sentence(rng, 40), *passage[max(i - 6, 0) : i + 12]]]
+    rows = [borders, apart([3, 1, 4, 0, 2])]
+    rows += [[*sentence(rng, 70), *passage, *sentence(rng, 70)] for _ in range(2)]
+    found = spans_of(spark, [*rows, apart([2, 0, 4, 1, 3]), more])
+    assert set(found) == {2, 3} and all(abs(x[0][0] - 70) <= 2 and x[0][2] == 2 for x in found.values())
+
+
+def test_places_of_a_frequent_key_are_all_compared():
+    """More places than are compared pair by pair: groups of equal surroundings among many that differ."""
+    rng = np.random.default_rng(14)
+    around = rng.integers(1, 65536, (300, 2 * passages.PASSAGE)).astype("<u2")
+    around[100:140], around[[50, 299]] = around[100], around[50]
+    one, two, _ = passages._compare_blocks(np.array([0, 300]), np.arange(300), around)
+    assert {*one, *two} == {50, 299, *range(100, 140)}
+
+
 def test_mix_meets_targets(spark, texts):
     docs = spark.createDataFrame(texts, DOCS)
     rows = mixing.plan_mix(docs, mixing.word_count(F.col("text")), mixing.MixTargets()).select("source", "mixed.*").collect()

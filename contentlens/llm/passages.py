@@ -6,7 +6,8 @@ smallest hash of its word shingles.  As consecutive paragraphs mostly have the s
 smallest shingle, a document posts only a few keys, and two documents that share a
 paragraph share its keys in all bands.
 
-The places that hold a key are then compared with each other, word by word.  Places that a
+The places that hold a key are then compared with each other by aligning the words
+around them, so that inserted and dropped words don't hide a passage.  Places that a
 chain of matches connects already aren't compared again.
 """
 
@@ -25,16 +26,21 @@ from contentlens.llm.text import WHITE_SPACE, mix, shingle_hashes, word_hashes
 
 #: Words in a shingle and in a paragraph, and independent hash functions that key it.
 SHINGLE, PARAGRAPH, BANDS = 5, 36, 2
-#: Words that must agree, place by place, in a passage: a similarity of 0.8 over this length.
+#: Words in the shortest passage, and its least similarity: words aligned by all words of both sides.
 PASSAGE, SIMILARITY = 50, 0.8
 #: Places that are compared in one go; keys with more are compared part by part.
 BLOCK_PLACES = 2048
 #: Places of a key from which pairs are first bounded by the word pairs they share, and the groups these are counted in.
 MANY_PLACES, GROUPS = 32, 1024
 
-_AGREE = int(np.ceil(PASSAGE * 2 * SIMILARITY / (1 + SIMILARITY)))
-#: Fewest pairs of neighbouring words that two such passages share: every other word parts two.
-_LEAST_PAIRS = PASSAGE - 1 - 2 * (PASSAGE - _AGREE)
+#: Worth of an aligned word and cost of every word, in whole numbers: a stretch is similar if its sum isn't negative.
+_GAIN, _COST = 9, 4
+_WORDS_SHARED = [
+    (both, other) for other in range(PASSAGE * 2) for both in [-(-_COST * (PASSAGE + other) // _GAIN)] if both <= min(PASSAGE, other)
+]
+#: Fewest words, and fewest pairs of neighbouring words, that two similar stretches share: every other word parts one pair.
+_LEAST_WORDS = min(both for both, _ in _WORDS_SHARED)
+_LEAST_PAIRS = min(3 * both - PASSAGE - other - 1 for both, other in _WORDS_SHARED)
 
 
 def _paragraph_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,19 +100,66 @@ def _surroundings(docs: DataFrame, shared: DataFrame) -> DataFrame:
     return texts.mapInArrow(extract, "key long, doc_id long, place int, parts int, around binary")
 
 
+def _common_words(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Longest common subsequences of the rows of ``one`` and ``two``, as bits.
+
+    Bit j of column i is set where word j of ``two`` adds one to the length that the first
+    i + 1 words of ``one`` reach.
+    """
+    wide = np.zeros((len(two), 64), "<u2")
+    wide[:, :PASSAGE] = two
+    equal = np.packbits(one[:, :, None] == wide[:, None, :], axis=2, bitorder="little").view("<u8")[:, :, 0]
+    equal[one == 0] = 0
+    rows = np.empty((PASSAGE, len(one)), np.uint64)
+    free = np.full(len(one), ~np.uint64(0))
+    for i in range(PASSAGE):
+        used = free & equal[:, i]
+        free = (free + used) | (free - used)
+        rows[i] = ~free
+    return rows.T
+
+
+def _reach(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For the first 0 to PASSAGE words of one side: best worth, and the words of both sides up to the last aligned one."""
+    # The worth of each number of words of the other side, times 64 so that the number fits in: fewer words win ties.
+    best = np.full((len(rows), PASSAGE + 1), 63, np.int16)
+    worth = np.full(rows.shape, 63, np.int16)
+    for word in range(PASSAGE):
+        worth += (rows >> np.uint64(word) & np.uint64(1)).astype(np.int16) * np.int16(_GAIN * 64) - np.int16(_COST * 64 + 1)
+        np.maximum(best[:, 1:], worth, out=best[:, 1:])
+    other, best = 63 - (best & 63), best >> 6
+    grows = np.diff(best, axis=1, prepend=best[:, :1]) > 0
+    own = np.maximum.accumulate(np.where(grows, np.arange(PASSAGE + 1), 0), axis=1)
+    return best - np.arange(PASSAGE + 1) * _COST, own, np.take_along_axis(other, own, axis=1)
+
+
 def _align(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which rows of ``one`` and ``two`` (words around a place) agree in a passage, and its first word and end on both sides."""
-    same = (one == two) & (one > 0)
-    total = np.cumsum(np.pad(same, ((0, 0), (1, 0))), axis=1, dtype=np.int32)
-    agrees = total[:, PASSAGE:] - total[:, :-PASSAGE] >= _AGREE
-    keep = np.flatnonzero(agrees.any(axis=1))
-    place = np.arange(2 * PASSAGE)
-    low = agrees[keep].argmax(axis=1)[:, None]
-    high = (PASSAGE * 2 - agrees[keep][:, ::-1].argmax(axis=1))[:, None]
-    inside = same[keep] & (place >= low) & (place < high)
-    first, end = inside.argmax(axis=1) - PASSAGE, PASSAGE - inside[:, ::-1].argmax(axis=1)
-    whole = end - first >= PASSAGE
-    return keep[whole], np.stack([first, end, first, end], axis=1)[whole]
+    """Which rows of ``one`` and ``two`` (words around a place) share a passage, and where.
+
+    Any PASSAGE words of ``one`` around the place count if they and some words of ``two``
+    are similar.  The second result has the first word and the end of their union on both
+    sides, relative to the places.
+    """
+    equal = (one == two).all(axis=1)
+    if equal.any():
+        words = one[equal] > 0
+        first, end = -words[:, :PASSAGE].sum(axis=1), words[:, PASSAGE:].sum(axis=1)
+        others = np.flatnonzero(~equal)
+        keep, found = _align(one[others], two[others])
+        whole = end - first >= PASSAGE
+        same = np.stack([first, end, first, end], axis=1)[whole]
+        return np.concatenate([np.flatnonzero(equal)[whole], others[keep]]), np.concatenate([same, found])
+    ahead = _common_words(one[:, PASSAGE:], two[:, PASSAGE:])
+    back = _common_words(one[:, PASSAGE - 1 :: -1], two[:, PASSAGE - 1 :: -1])
+    keep = np.flatnonzero(np.bitwise_count(ahead[:, -1]) + np.bitwise_count(back[:, -1]) >= _LEAST_WORDS)
+    (ahead, own_end, other_end), (back, own_first, other_first) = _reach(ahead[keep]), _reach(back[keep])
+    similar = back + ahead[:, ::-1] >= 0  # column k: k words before the place, the others after it
+    first = PASSAGE - similar[:, ::-1].argmax(axis=1)
+    end = PASSAGE - similar.argmax(axis=1)
+    row = np.arange(len(keep))
+    found = np.stack([-own_first[row, first], own_end[row, end], -other_first[row, first], other_end[row, end]], axis=1)
+    whole = similar.any(axis=1) & (found[:, 1] - found[:, 0] >= PASSAGE) & (found[:, 3] - found[:, 2] >= PASSAGE)
+    return keep[whole], found[whole]
 
 
 def _pair_counts(around: np.ndarray) -> np.ndarray:
@@ -231,8 +284,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     Returns doc_id; ``first_word`` and ``end_word``, positions [first, end) among the
     white-space separated words; ``passage``, the smallest doc_id of its group; and
     ``remove``, false for the first occurrence of each group only.  A passage has 50 words
-    or more, of which so many agree that their similarity is at least 0.8; letter case of
-    A-Z doesn't count.  Touching stretches of a document form one passage, and passages
+    or more.  Any 50 of them around a common shingle, aligned in order with the other
+    occurrence, have a similarity of at least 0.8 (aligned words by all words of both), so
+    words may be changed, inserted or dropped; letter case of A-Z doesn't count.  Touching stretches of a document form one passage, and passages
     joined by any chain of matches one group.  Repetition within one document doesn't
     count.  Rows without id or text, and shorter texts, have no passages.
     """

@@ -169,6 +169,18 @@ def test_passage_of_frequent_phrases_is_found_between_any_documents(spark):
     assert set(found) == {2, 3} and all(abs(x[0][0] - 70) <= 2 and x[0][2] == 2 for x in found.values())
 
 
+def test_passage_with_inserted_and_dropped_words_is_found(spark):
+    rng = random.Random(12)
+    rows = []
+    for _ in range(10):
+        passage = sentence(rng, 60)
+        for copy in (passage, [*passage[:30], "more", *passage[30:]], [*passage[:25], *passage[26:]]):
+            rows.append([*sentence(rng, 60), *copy, *sentence(rng, 60)])
+    found = spans_of(spark, rows)
+    assert set(found) == set(range(30))
+    assert all(len(x) == 1 and x[0][2] == i - i % 3 and x[0][1] - x[0][0] >= 57 for i, x in found.items())
+
+
 def test_places_of_a_frequent_key_are_all_compared():
     """More places than are compared pair by pair: groups of equal surroundings among many that differ."""
     rng = np.random.default_rng(14)

@@ -44,19 +44,26 @@ _LEAST_PAIRS = min(3 * both - PASSAGE - other - 1 for both, other in _WORDS_SHAR
 
 
 def _paragraph_keys(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct paragraph keys of a text and the word where each one's shingle starts."""
+    """Paragraph keys of a text and the word where each one's shingle starts, for every place of a key.
+
+    Where a shingle repeats within a paragraph's length, some of its places are left out,
+    but every paragraph keeps one.
+    """
     if len(words) < PASSAGE:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     shingles = shingle_hashes(words, SHINGLE)
+    width = PARAGRAPH - SHINGLE + 1
     keys, places = [], []
     for band in range(BANDS):
         hashed = mix(shingles + np.uint64(band))
-        paragraphs = np.lib.stride_tricks.sliding_window_view(hashed, PARAGRAPH - SHINGLE + 1)
+        paragraphs = np.lib.stride_tricks.sliding_window_view(hashed, width)
         at = np.unique(paragraphs.argmin(axis=1) + np.arange(len(paragraphs)))
+        opens = np.append(True, (hashed[at[1:]] != hashed[at[:-1]]) | (np.diff(at) >= width))
+        step = (at - at[opens][np.cumsum(opens) - 1]) // (width // 2)
+        at = at[opens | np.append(True, np.diff(step) != 0) | np.append(opens[1:], True)]
         keys.append(hashed[at])
         places.append(at)
-    found, first = np.unique(np.concatenate(keys), return_index=True)
-    return found.view(np.int64), np.concatenate(places)[first]
+    return np.concatenate(keys).view(np.int64), np.concatenate(places)
 
 
 def _words(data: bytes) -> np.ndarray:

@@ -181,6 +181,14 @@ def test_passage_with_inserted_and_dropped_words_is_found(spark):
     assert all(len(x) == 1 and x[0][2] == i - i % 3 and x[0][1] - x[0][0] >= 57 for i, x in found.items())
 
 
+def test_every_occurrence_within_a_document_is_found(spark):
+    rng = random.Random(13)
+    passage = sentence(rng, 60)
+    twice = [*sentence(rng, 70), *passage, *sentence(rng, 150), *passage, *sentence(rng, 70)]
+    found = spans_of(spark, [twice, [*sentence(rng, 80), *passage, *sentence(rng, 80)], sentence(rng, 90) * 3])
+    assert {i: len(x) for i, x in found.items()} == {0: 2, 1: 1}
+
+
 def test_places_of_a_frequent_key_are_all_compared():
     """More places than are compared pair by pair: groups of equal surroundings among many that differ."""
     rng = np.random.default_rng(14)

@@ -171,16 +171,11 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
 def repeat_documents(docs: DataFrame, mix: MixTargets) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, with the columns of ``docs``.
 
-    A part of a document is its first words.  Documents without words are never taken.
+    Documents are taken whole: the last one of a source, which the plan takes in part, gets a
+    further copy if that brings the source nearer to its target.  Equal rows are treated
+    alike.  Documents without words are never taken.
     """
     planned = plan_mix(docs, word_count(F.col("text")), mix)
     size, taken = F.col("mixed.size"), F.col("mixed.taken")
-    copies = F.explode(F.sequence(F.lit(1), F.ceil(taken / size).cast("int")))
-    rows = planned.where(taken > 0).select("*", copies.alias("__copy"))
-    words = taken - (F.col("__copy") - 1) * size
-    start = F.regexp_extract_all("text", F.lit(rf"(?s)[\x20\x09-\x0D]*{_WORD}"), F.lit(0))
-    part = words < size
-    changed = {"text": F.when(part, F.array_join(F.slice(start, 1, words.cast("int")), "")).otherwise(F.col("text"))}
-    if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(part, F.length(changed["text"]).cast("long")).otherwise(F.col("n_chars"))
-    return rows.withColumns(changed).select(docs.columns)
+    copies = F.array_repeat(F.lit(True), F.round(taken / size).cast("int"))
+    return planned.where(taken > 0).select("*", F.explode(copies).alias("__copy")).select(docs.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -211,7 +212,13 @@ def test_mix_meets_targets(spark, texts):
     assert abs(sum(targets.values()) - 1.5 * sum(total.values())) < 1e-3
     mixed = mixing.repeat_documents(docs, mixing.MixTargets())
     assert mixed.columns == docs.columns
-    assert mixed.select(F.sum(mixing.word_count(F.col("text")))).first()[0] == sum(taken.values())
+    whole, words, largest = {(i, text) for i, text, *_ in texts}, Counter(), Counter()
+    for r in mixed.collect():
+        assert (r.doc_id, r.text) in whole
+        words[r.source] += len(re.findall(r"[^ \t-\r]+", r.text))
+    for _, text, source, _ in texts:
+        largest[source] = max(largest[source], len(re.findall(r"[^ \t-\r]+", text or "")))
+    assert all(abs(words[s] - targets[s]) <= largest[s] / 2 + 2 for s in targets)
     assert mixing.repeat_documents(docs.limit(0), mixing.MixTargets()).count() == 0
 
 

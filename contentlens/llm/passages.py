@@ -29,7 +29,7 @@ SHINGLE, PARAGRAPH, BANDS = 5, 36, 2
 #: Words in the shortest passage, and its least similarity: words aligned by all words of both sides.
 PASSAGE, SIMILARITY = 50, 0.8
 #: Places that are compared in one go; keys with more are compared part by part.
-BLOCK_PLACES = 2048
+BLOCK_PLACES = 8192
 #: Places of a key from which pairs are first bounded by the word pairs they share, and the groups these are counted in.
 MANY_PLACES, GROUPS = 32, 1024
 
@@ -193,20 +193,25 @@ def _candidates(
     for block, table in counts.items():
         start, size = starts[block], sizes[block]
         for rank in range(low, min(high, size - 1), 256):
-            end = min(rank + 256, high, size - 1)
-            one, two = np.nonzero(table[rank:end] @ table[rank + 1 :].T >= _LEAST_PAIRS)
-            one, two = one + start + rank, two + start + rank + 1
-            new = (one < two) & (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
-            yield one[new], two[new]
-
-
-def _connect(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
-    """``root`` after rows ``one`` and ``two`` are joined pair by pair."""
+            ranks, roots = np.arange(rank, min(rank + 256, high, size - 1)), root[start : start + size]
+            # Rows of the largest group need no comparison with each other.
+            groups, members = np.unique(roots, return_counts=True)
+            grouped = roots == groups[members.argmax()]
+            for own, others in ((ranks[grouped[ranks]], np.flatnonzero(~grouped)), (ranks[~grouped[ranks]], np.arange(size))):
+                if not len(own) or not len(others):
+                    continue
+                one, two = np.nonzero(table[own] @ table[others].T >= _LEAST_PAIRS)
+                one, two = own[one] + start, others[two] + start
+                new = (one < two) & (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
+                yield one[new], two[new]
+
+
+def _connect(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
+    """Update ``root`` as rows ``one`` and ``two`` are joined pair by pair."""
     while (root[one] != root[two]).any():
         to = np.arange(len(root))
         np.minimum.at(to, np.maximum(root[one], root[two]), np.minimum(root[one], root[two]))
-        root = to[root]
-    return root
+        root[:] = to[root]
 
 
 def _compare_blocks(starts: np.ndarray, doc_ids: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -226,7 +231,7 @@ def _compare_blocks(starts: np.ndarray, doc_ids: np.ndarray, around: np.ndarray)
                 a, b = a[new], b[new]
                 keep, found = _align(around[a], around[b])
                 a, b = a[keep], b[keep]
-                root = _connect(root, a, b)
+                _connect(root, a, b)
                 ones.append(a)
                 twos.append(b)
                 stretches.append(found)

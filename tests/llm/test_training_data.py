@@ -184,10 +184,13 @@ def test_passage_with_inserted_and_dropped_words_is_found(spark):
 
 def test_every_occurrence_within_a_document_is_found(spark):
     rng = random.Random(13)
-    passage = sentence(rng, 60)
-    twice = [*sentence(rng, 70), *passage, *sentence(rng, 150), *passage, *sentence(rng, 70)]
-    found = spans_of(spark, [twice, [*sentence(rng, 80), *passage, *sentence(rng, 80)], sentence(rng, 90) * 3])
-    assert {i: len(x) for i, x in found.items()} == {0: 2, 1: 1}
+    rows = []
+    for _ in range(12):
+        passage = sentence(rng, 60)
+        rows.append([*sentence(rng, 70), *passage, *sentence(rng, 150), *passage, *sentence(rng, 70)])
+        rows.append([*sentence(rng, 80), *passage, *sentence(rng, 80)])
+    found = spans_of(spark, [*rows, sentence(rng, 90) * 3])
+    assert {i: len(x) for i, x in found.items()} == {i: 2 - i % 2 for i in range(24)}
 
 
 def test_places_of_a_frequent_key_are_all_compared():

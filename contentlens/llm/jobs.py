@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.llm import (
-    decontamination, encoding, jaccard_join, mixing, neighbours, passages, quality, token_counts, token_files, toxicity, url_rules,
+    decontamination, encoding, jaccard_join, mixing, neighbours, passages, quality, suffix_tree, token_counts,
+    token_files, toxicity, url_rules, whitening,
 )
 from contentlens.session import load_table
 
@@ -107,3 +108,21 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a long passage that several documents share."""
     return passages.find_repeats(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a suffix tree learned from six sevenths of them."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = suffix_tree.score_texts(docs, "doc_id", "text", held_out)
+    doc_id = F.col("id").cast("long")
+    return scored.select(
+        doc_id.alias("doc_id"), F.coalesce(F.crc32(F.col("id").cast("binary")) % 7 == 2, F.lit(False)).alias("held_out"),
+        "n_tokens", "n_known", "train_tokens", "base_score", "score",
+    )
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of every embedding, counted in steps of 1/64 above an offset."""
+    vector = whitening.whole_numbers(F.col("embedding"), scale=64, offset=1_000_000)
+    return whitening.whiten(load_table(spark, data_dir, "embeddings"), "vec_id", vector)

@@ -13,7 +13,7 @@ the same run of all blocks together, adds up and returns the sums.
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from contentlens.llm.text import WHITE_SPACE, mix, word_hashes
 #: Closes every text; it is scored like a word.
 _END = np.uint64(1)
 _RUN = np.uint64(0x9E3779B97F4A7C15)
+#: Bits by which single words, and runs of several, are told apart.
+_WORD_BITS, _RUN_BITS = 64, 48
 _BLOCK = "ids array<string>, training array<boolean>, sizes array<long>, dictionary binary, codes binary"
 _ASKED = "part long, run int, block long, keys binary, amounts binary"
 _TOLD = "block long, run int, part long, sums binary, distinct long"
@@ -44,7 +46,7 @@ class TreeOptions:
     depth: int = 2
     weight: float = 100.0
     least_gain: float = 2.0
-    block_words: int = 2_000_000
+    block_words: int = 1_000_000
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -83,7 +85,8 @@ class Block:
         run = self._words
         for size in range(1, longest + 1):
             ends = np.flatnonzero(self._place >= size - 1)
-            different, which = np.unique(run[ends], return_inverse=True)
+            kept = run[ends] if size == 1 else run[ends] >> np.uint64(64 - _RUN_BITS)
+            different, which = np.unique(kept, return_inverse=True)
             yield ends, different, which
             longer = np.zeros_like(run)
             longer[1:] = mix(run[:-1] * _RUN + self._words[1:])
@@ -97,7 +100,8 @@ def _block(rows: pa.RecordBatch | pa.Table) -> tuple[int, Block]:
 
 def _asked(block: int, run: int, keys: np.ndarray, amounts: np.ndarray, parts: int) -> Iterator[dict]:
     """Rows that ask for the sums of sorted ``keys``; equal ranges of key values go to each of ``parts``."""
-    part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+    bits = _WORD_BITS if run == 1 else _RUN_BITS
+    part = (keys >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32)
     edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     for i in np.flatnonzero(np.diff(edges)):
         own = slice(edges[i], edges[i + 1])
@@ -113,14 +117,14 @@ def _asked_batch(rows: list[dict]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([r[n] for r in rows], k) for n, k in zip(names, kinds)], names=names)
 
 
-def _summed(asked: DataFrame, kind: type) -> DataFrame:
-    """Add up what all blocks know about each key and tell every block that asked."""
+def _summed(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add up what all blocks know about each key and tell every block that asked the ``answer`` to it."""
 
     def add(group: pa.Table) -> pa.Table:
         keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in group["keys"].to_pylist()]
         amounts = np.concatenate([_unpacked(x, kind) for x in group["amounts"].to_pylist()])
         different, which = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(which, weights=amounts, minlength=len(different)).astype(kind)
+        sums = answer(np.bincount(which, weights=amounts, minlength=len(different)))
         told = np.split(sums[which], np.cumsum([len(x) for x in keys])[:-1])
         return pa.table({
             "block": group["block"], "run": group["run"], "part": group["part"],
@@ -198,7 +202,8 @@ def score_texts(
     separated by ASCII white space, A-Z count as a-z, and each text closes with an end token, so
     null and empty texts consist of that token.  Rows with a repeated or null id are scored one
     by one.  Where nothing is learned, every word is equally likely.  A null ``held_out`` counts
-    as false.  Words and runs are told apart by 64-bit hashes.
+    as false.  Words are told apart by 64-bit hashes and runs of words by 48 bits, so among a
+    trillion different runs about one in 300 shares its count with another.
     """
     spark = docs.sparkSession
 
@@ -227,10 +232,10 @@ def score_texts(
         for batch in in_parts(batches, 1):
             number, block = _block(batch)
             for size, (ends, different, which) in enumerate(block.runs(options.depth + 1)):
-                count = np.bincount(which, weights=block.training[ends], minlength=len(different)).astype(np.int64)
+                count = np.bincount(which, weights=block.training[ends], minlength=len(different)).astype(np.int32)
                 yield _asked_batch(list(_asked(number, size + 1, different, count, parts)))
 
-    counts = written(_summed(blocks.mapInArrow(ask_counts, _ASKED), np.int64), "run-counts", "zstd")
+    counts = written(_summed(blocks.mapInArrow(ask_counts, _ASKED), np.int32, lambda sums: sums.astype(np.int64)), "run-counts", "zstd")
     vocabulary = counts.where("run = 1").groupBy("part").agg(F.first("distinct").alias("n")).agg(F.sum("n")).first()[0] or 0
 
     def ask_gains(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -238,17 +243,17 @@ def score_texts(
         asked = []
         for size, level in enumerate(_levels(block, right, tokens, vocabulary, options)[2]):
             gain, repeated = level.per_context(level.gain), level.repeated
-            asked += _asked(number, size + 1, level.contexts[repeated], gain[repeated], parts)
+            asked += _asked(number, size + 1, level.contexts[repeated], gain[repeated].astype(np.float32), parts)
         return pa.Table.from_batches([_asked_batch(asked)])
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         _, block = _block(left)
-        gains, counted = right.filter(right["gain"]), right.filter(pc.invert(right["gain"]))
+        contexts, counted = right.filter(right["context"]), right.filter(pc.invert(right["context"]))
         known, base, levels = _levels(block, counted, tokens, vocabulary, options)
         best = base.copy()
         for size, level in enumerate(levels):
             retained = level.repeated
-            retained[retained] = _sums(gains, size + 1, np.float64) >= options.least_gain
+            retained[retained] = _sums(contexts, size + 1, np.bool_)
             held = retained[level.context]
             best[level.words[held]] = level.chance[held]
         return pa.table({
@@ -261,8 +266,9 @@ def score_texts(
         })
 
     by_block = blocks.groupBy("block")
-    gains = _summed(by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_gains, _ASKED), np.float64)
-    told = counts.withColumn("gain", F.lit(False)).union(gains.withColumn("gain", F.lit(True)))
+    asked = by_block.cogroup(counts.groupBy("block")).applyInArrow(ask_gains, _ASKED)
+    retained = written(_summed(asked, np.float32, lambda sums: sums >= options.least_gain), "contexts", "zstd")
+    told = counts.withColumn("context", F.lit(False)).union(retained.withColumn("context", F.lit(True)))
     return by_block.cogroup(told.groupBy("block")).applyInArrow(
         score, "id string, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

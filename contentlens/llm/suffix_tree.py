@@ -70,6 +70,11 @@ def _to_block(texts: list[tuple[str, bool, np.ndarray]]) -> pa.RecordBatch:
     return pa.record_batch({k: pa.array([v], kinds.get(k, pa.binary())) for k, v in row.items()})
 
 
+def _coarse(values: np.ndarray) -> np.ndarray:
+    """To two significant digits, which is enough for a threshold; the zeros left behind compress away."""
+    return (values.astype(np.float32).view(np.uint32) & np.uint32(0xFFFF0000)).view(np.float32)
+
+
 class Block:
     """The words of some texts, and the runs of words that end at each of them."""
 
@@ -243,7 +248,7 @@ def score_texts(
         asked = []
         for size, level in enumerate(_levels(block, right, tokens, vocabulary, options)[2]):
             gain, repeated = level.per_context(level.gain), level.repeated
-            asked += _asked(number, size + 1, level.contexts[repeated], gain[repeated].astype(np.float32), parts)
+            asked += _asked(number, size + 1, level.contexts[repeated], _coarse(gain[repeated]), parts)
         return pa.Table.from_batches([_asked_batch(asked)])
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:

@@ -45,3 +45,22 @@ def write_report(outcomes: DataFrame, target: str = "catalog") -> DataFrame:
 def failed_ids(outcomes: DataFrame) -> DataFrame:
     """The ids whose write failed."""
     return outcomes.where(~F.col("ok")).select("id")
+
+
+def build_retry_list(outcomes: DataFrame) -> DataFrame:
+    """Content whose latest write to a target failed, with the failures since its last success.
+
+    ``outcomes`` has one row per attempted item (``write_outcomes``); anything but a true
+    ``ok`` is a failure.  Two aggregates find the last success and what failed after it, so
+    the outcomes of one item are never sorted, however many there are.
+    """
+    key, order = ["target", "content_id"], F.struct("written_at", "outcome_id")
+    last = outcomes.groupBy(key).agg(
+        F.max(F.when(F.col("ok"), order)).alias("repaired"),
+        F.max_by(F.struct(F.coalesce("ok", F.lit(False)).alias("ok"), "batch_id", "error"), order).alias("last"),
+    ).where("not last.ok")
+    failed = outcomes.join(last, key).where(F.col("repaired").isNull() | (order > F.col("repaired")))
+    return failed.groupBy(key).agg(
+        F.count("*").alias("failures"), F.min("written_at").alias("failed_since"),
+        F.first("last.batch_id").alias("last_batch_id"), F.first("last.error").alias("last_error"),
+    )

@@ -192,7 +192,7 @@ def sync_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole sync batch (writing its outputs) and return the new catalog."""
     json_pages, xml_pages = _pages(spark, data_dir)
     catalog = load_table(spark, data_dir, "content_catalog")
-    out = run_folder(spark, "sync_catalog", DEFAULT_BATCH_ID.replace(":", ""))
+    out = run_folder(spark, "sync_catalog")
     result = SY.run_sync(spark, json_pages, xml_pages, catalog, out, DEFAULT_BATCH_ID, AS_OF)
     if result.catalog is None:
         from contentlens.sources.catalog import read_catalog as decode
@@ -205,7 +205,7 @@ def write_audit_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a sync batch and return the audit rows it appended (change log and run row)."""
     json_pages, xml_pages = _pages(spark, data_dir)
     catalog = load_table(spark, data_dir, "content_catalog")
-    out = run_folder(spark, "write_audit_tables", DEFAULT_BATCH_ID.replace(":", ""))
+    out = run_folder(spark, "write_audit_tables")
     result = SY.run_sync(spark, json_pages, xml_pages, catalog, out, DEFAULT_BATCH_ID, AS_OF)
     return result.change_log
 

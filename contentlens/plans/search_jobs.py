@@ -44,7 +44,7 @@ def to_search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_text_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings of every indexed field; term and field tables are written beside them."""
     postings = IX.build_postings(IX.to_search_documents(_catalog(spark, data_dir), AS_OF))
-    root = run_folder(spark, "text_index", "latest")
+    root = run_folder(spark, "text_index")
     path = sinks.write_table(postings, os.path.join(root, "postings"), ["field"])
     postings = spark.read.parquet(path)
     sinks.write_table(IX.term_table(postings), os.path.join(root, "terms"), ["field"])
@@ -107,21 +107,18 @@ def search(spark: SparkSession, data_dir: str, request: dict | None = None) -> D
     return hits.select("position", *R.RESULT_COLUMNS, "relevance", "total")
 
 
-def search_weighted_fields(spark: SparkSession, data_dir: str, keyword: str = "vista", page: int = 1,
-                           page_size: int = 10) -> DataFrame:
-    """Second profile: best weighted fuzzy field over title, searchable text and categories."""
+def search_weighted_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyword request answered by the second profile: the best of title, searchable text, description and categories."""
     catalog = _catalog(spark, data_dir)
-    page = max(page, 1)
-    page_size = page_size if 1 <= page_size <= 100 else 10
-    docs = IX.to_search_documents(catalog, AS_OF)
-    index = S.Index(IX.build_postings(docs, ("title", "searchable_text", "description", "categories")))
-    req = spark.createDataFrame([(1, keyword)], "rk bigint, keyword string")
-    rel = S.weighted_relevance(req, index)
-    hits = rel.join(S.result_rows(catalog), "id")
-    order = [F.col("relevance").desc(), F.col("score").desc_nulls_last(), F.col("id").asc()]
-    total = hits.agg(F.count("*").cast("bigint").alias("total"))
-    page_rows = R.paginate(hits, order, page, page_size)
-    return R.with_scalar(page_rows, total).select("position", *R.RESULT_COLUMNS, "relevance", "total")
+    fields = ("title", "searchable_text", "description", "categories")
+    index = S.Index(IX.build_postings(IX.to_search_documents(catalog, AS_OF), fields))
+    return S.answer_weighted(_requests(spark, data_dir), catalog, index)
+
+
+def report_search_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What users search for and do not find."""
+    catalog = _catalog(spark, data_dir)
+    return S.report_search_gaps(_requests(spark, data_dir), catalog, S.Index.of_catalog(catalog))
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,11 +251,13 @@ VALIDATED_REQUESTS_SQL = f"""validated AS (
 VALIDATE_REQUESTS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
 SELECT request_id, type, sort, page, page_size, len(errors) = 0 AS valid, errors FROM validated"""
 
+# A type or sort that is not known reads null after validation; its own text then tells requests apart.
+_SAME_REQUEST_SQL = """(PARTITION BY keyword, v.type, v.sort, v.page, v.page_size, v.min_score, v.max_score,
+  CASE WHEN v.type IS NULL THEN r.type END, CASE WHEN v.sort IS NULL THEN r.sort END)"""
+
 DEDUPE_REQUESTS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
-SELECT request_id,
-  min(request_id) OVER (PARTITION BY keyword, type, sort, page, page_size, min_score, max_score) AS group_id,
-  count(*) OVER (PARTITION BY keyword, type, sort, page, page_size, min_score, max_score) AS group_size
-FROM validated"""
+SELECT v.request_id, min(v.request_id) OVER {_SAME_REQUEST_SQL} AS group_id, count(*) OVER {_SAME_REQUEST_SQL} AS group_size
+FROM validated v JOIN (SELECT request_id, type, sort FROM search_requests) r ON v.request_id = r.request_id"""
 
 # Search documents of the catalog (a WITH clause).
 SEARCH_DOCUMENTS_SQL = f"""{DECODED_CATALOG_SQL},

@@ -112,7 +112,7 @@ def run_sync(
 ) -> SyncResult:
     """Run one sync batch and write all its outputs under ``out_dir`` (keyed by batch id).
 
-    Outputs: ``ingested`` and ``rejects`` (quarantine), ``changes`` (the materialised
+    Outputs: ``rejects`` (quarantine), ``changes`` (the materialised
     change set), ``catalog`` (the new catalog, decoded metrics), and, under
     ``audit_dir`` (default ``out_dir/audit``), ``change_log`` and ``sync_runs``
     partitioned by ``sync_batch_id`` plus ``events`` partitioned by destination.  Empty
@@ -142,13 +142,8 @@ def sync_ingested(
     """
     started = time.monotonic()
     audit_dir = audit_dir or os.path.join(out_dir, "audit")
-    ingest_path = sinks.write_table(ingested, os.path.join(out_dir, "ingested"))
-    ingested = spark.read.parquet(ingest_path)
-    rejects = I.split_rejects(ingested)
-    sinks.write_table(rejects, os.path.join(out_dir, "rejects"))
+    ingested = sinks.stored(ingested, "ingested")
     accepted = I.accepted_rows(ingested)
-    if accepted.isEmpty():
-        return SyncResult(None, None, summarize(ingested, None, True, 0), None, rejects, True)
 
     def _run_row(changes, ok):
         row = summarize(ingested, changes, ok, int((time.monotonic() - started) * 1000))
@@ -160,6 +155,11 @@ def sync_ingested(
         _run_row(None, False)
         raise SyncConflict(f"sync batch {batch_id}: an id arrived with two different contents")
 
+    rejects = I.split_rejects(ingested)
+    sinks.write_table(rejects, os.path.join(out_dir, "rejects"))
+    if accepted.isEmpty():
+        return SyncResult(None, None, summarize(ingested, None, True, 0), None, rejects, True)
+
     changes = plan_changes(ingested, catalog, as_of, on_conflict=on_conflict)
     changes_path = sinks.write_table(changes, os.path.join(out_dir, "changes"))
     changes = spark.read.parquet(changes_path)

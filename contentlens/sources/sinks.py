@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contentlens.functions.durations import to_iso
 from contentlens.functions.dates import iso_text
+from contentlens.session import run_folder
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
@@ -91,3 +92,22 @@ def write_events(routed: DataFrame, root: str, run_key: str = "all") -> str:
         "partitionOverwriteMode", "dynamic"
     ).parquet(os.path.join(root, "events"))
     return root
+
+
+_BATCH_EVENT = (
+    "event_id string, batch_id string, change_type string, source_provider string, processed_at timestamp, "
+    "content_ids array<string>, metadata map<string,string>"
+)
+
+
+def read_batch_events(spark: SparkSession, root: str, run_key: str, destination: str = "content-batch") -> DataFrame:
+    """The batch events that one run wrote to their destination (see :func:`write_events`)."""
+    written = spark.read.parquet(os.path.join(root, "events")).where((F.col("destination") == destination) & (F.col("run") == run_key))
+    return written.select(F.from_json("value", _BATCH_EVENT).alias("event")).select("event.*")
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a new folder of ``job`` and read it back, which cuts the lineage of what produced it."""
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "json_feed", "xml_feed", "canonical_feed", "content_catalog", "change_history", "batch_events", "item_events",
-    "serving_rows", "search_requests", "id_requests",
+    "serving_rows", "search_requests", "id_requests", "write_outcomes",
 ]
 
 

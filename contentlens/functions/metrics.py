@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from contentlens.functions.durations import clock_seconds
+from contentlens.functions.text import is_json
 
 VIDEO_METRICS = ("views", "likes", "duration_seconds")
 ARTICLE_METRICS = ("reading_time_minutes", "reactions", "comments")
@@ -47,14 +48,19 @@ def _stored_duration(doc: Column, key: str) -> Column:
 def decode_stored_metrics(metrics_text: Column, content_type: Column) -> dict[str, Column]:
     """Six metric columns from stored metrics JSON.
 
-    Each metric is read on its own; invalid JSON gives zeros.  Videos get null article
-    metrics, articles null video metrics, any other type all six.
+    Each metric is read on its own; invalid JSON gives zeros.  Where a key is repeated, its last
+    value counts.  Videos get null article metrics, articles null video metrics, any other type all six.
     """
-    doc = F.try_parse_json(metrics_text)
+    valid = is_json(metrics_text)
+    doc = F.when(valid, F.try_parse_json(metrics_text))
+    # An object that repeats a key is no variant; its values are read by their expected types.
+    typed = F.from_json(metrics_text, ", ".join(f"{k} {'string' if k == 'Duration' else 'bigint'}" for k in STORED_KEYS.values()))
     raw = {}
     for col, key in STORED_KEYS.items():
-        raw[col] = _stored_duration(doc, key) if col == "duration_seconds" else _stored_number(doc, key)
-        raw[col] = F.when(doc.isNull(), F.lit(0).cast("bigint")).otherwise(raw[col])
+        duration = col == "duration_seconds"
+        other = F.when(valid, clock_seconds(typed[key]) if duration else typed[key])
+        value = _stored_duration(doc, key) if duration else _stored_number(doc, key)
+        raw[col] = F.when(doc.isNull(), F.coalesce(other, F.lit(0).cast("bigint"))).otherwise(value)
     out = {}
     for col in METRIC_COLUMNS:
         if col in VIDEO_METRICS:
@@ -62,24 +68,3 @@ def decode_stored_metrics(metrics_text: Column, content_type: Column) -> dict[st
         else:
             out[col] = F.when(content_type == "video", F.lit(None).cast("bigint")).otherwise(raw[col])
     return out
-
-
-def encode_stored_metrics(content_type: Column) -> Column:
-    """Six metric columns -> the stored PascalCase JSON text for the row's type."""
-    from contentlens.functions.durations import to_clock
-
-    video = F.to_json(
-        F.struct(
-            F.col("views").alias("Views"),
-            F.col("likes").alias("Likes"),
-            to_clock(F.col("duration_seconds")).alias("Duration"),
-        )
-    )
-    article = F.to_json(
-        F.struct(
-            F.col("reading_time_minutes").alias("ReadingTimeMinutes"),
-            F.col("reactions").alias("Reactions"),
-            F.col("comments").alias("Comments"),
-        )
-    )
-    return F.when(content_type == "video", video).when(content_type == "article", article).otherwise(F.lit("{}"))

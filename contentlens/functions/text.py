@@ -24,6 +24,11 @@ def tokens(c: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(F.lower(c), F.lit(TOKEN_PATTERN), 0), F.array().cast("array<string>"))
 
 
-def json_array_text(c: Column) -> Column:
-    """A string array rendered as JSON text."""
-    return F.to_json(c)
+def is_json(body: Column) -> Column:
+    """Whether a text is one valid JSON value and nothing else; an object may repeat keys.
+
+    Put in brackets and followed by a mark, it must read as an array of two values, the last the mark.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    values = F.from_json(F.concat(F.lit("["), F.regexp_replace(body, r"\A\uFEFF", ""), F.lit(',"<end>"]')), "array<string>", strict)
+    return F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == "<end>"), F.lit(False))

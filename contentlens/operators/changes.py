@@ -59,12 +59,10 @@ def dedupe_incoming(accepted: DataFrame, on_conflict: str = "fail") -> DataFrame
     fails the job when the rows are computed (``raise_error`` inside the plan, so no
     driver round trip); ``'reject'`` drops every copy of such ids; ``'flag'`` keeps one
     copy per distinct content and adds ``conflict``; ``'latest'`` keeps the content of
-    the latest fetched page (a ``max_by`` aggregate, combined map-side).
+    the latest fetched page and adds what :func:`change_set` needs to count every change.
     """
     if on_conflict == "latest":
-        order = F.struct("fetched_at", "page_id", "position")
-        latest = accepted.groupBy("id").agg(F.max_by(F.struct("source_id", *CONTENT_COLUMNS), order).alias("_w"))
-        return latest.select("id", "_w.*")
+        return _latest_incoming(accepted)
     distinct = accepted.select("id", "source_id", *CONTENT_COLUMNS).dropDuplicates(["id", *CONTENT_COLUMNS])
     n = F.count("*").over(Window.partitionBy("id"))
     counted = distinct.withColumn("_versions", n)
@@ -79,6 +77,24 @@ def dedupe_incoming(accepted: DataFrame, on_conflict: str = "fail") -> DataFrame
     return counted.withColumn("_guard", guard).where(F.col("_guard").isNull()).drop("_versions", "_guard")
 
 
+def _latest_incoming(accepted: DataFrame) -> DataFrame:
+    """The latest content of each id, its first content (with hash) and how often it changed in between.
+
+    Items of an id are taken in the order in which their pages were fetched.  A sync holds
+    about as many of them as it has pages, so they can be followed in one window.
+    """
+    order = ["fetched_at", "page_id", "position"]
+    content = F.struct(*CONTENT_COLUMNS)
+    items = accepted.select("id", "source_id", *order, content.alias("content"), fingerprint(accepted).alias("hash"))
+    before = F.lag("hash").over(Window.partitionBy("id").orderBy(*order))
+    at = F.struct(*order)
+    return items.withColumn("changed", before != F.col("hash")).groupBy("id").agg(
+        F.max_by(F.struct("source_id", "content.*"), at).alias("latest"),
+        F.min_by(F.struct("content.*", "hash"), at).alias("first"),
+        F.count_if("changed").alias("later_changes"),
+    ).select("id", "latest.*", "first", "later_changes")
+
+
 def conflicting_ids(accepted: DataFrame) -> DataFrame:
     """Ids arriving with more than one distinct content in a batch."""
     return (
@@ -136,7 +152,7 @@ def _diff_array(significant_score: Column, listed_score: Column) -> Column:
 CHANGE_SET_COLUMNS = (
     ["id", "change_type", "new_source_id"]
     + [f"new_{c}" for c in CONTENT_COLUMNS]
-    + ["new_score", "new_hash"]
+    + ["new_score", "new_hash", "new_version"]
     + [f"old_{c}" for c in CONTENT_COLUMNS]
     + ["old_score", "old_hash", "old_version", "old_created_at", "old_updated_at", "changed_fields"]
 )
@@ -151,15 +167,22 @@ def change_set(
     stored table (metrics text or decoded).  Content equality compares type, title,
     publication time, ordered categories, provider and the six metrics; the stored hash
     is not trusted.  New scores are computed for Created and Updated rows only.
+
+    Where an id comes with several contents in turn (``on_conflict='latest'``), the first is
+    compared with the stored row and each later one with the one before it, and the version
+    rises by every change.  The stored provider is kept on updates, so a row whose hash is that
+    of the first item came from the same content even where the provider differs.
     """
     stored = read_catalog(catalog)
     if prune:
         stored = prune_catalog(stored, incoming)
+    in_turn = "later_changes" in incoming.columns
     new = incoming.select(
         "id",
         F.col("source_id").alias("new_source_id"),
         *[F.col(c).alias(f"new_{c}") for c in CONTENT_COLUMNS],
         fingerprint(incoming).alias("new_hash"),
+        *(["first", "later_changes"] if in_turn else []),
     )
     old = stored.select(
         "id",
@@ -174,11 +197,17 @@ def change_set(
     joined = new.join(old, "id", "left")
     same = F.lit(True)
     for c in CONTENT_COLUMNS:
-        same = same & _same(f"new_{c}", f"old_{c}")
-    change_type = F.when(F.col("_present").isNull(), F.lit("Created")).when(same, F.lit("None")).otherwise(
+        equal = _same(f"first.{c}" if in_turn else f"new_{c}", f"old_{c}")
+        if in_turn and c == "source_provider":
+            equal = equal | _same("first.hash", "old_hash")
+        same = same & equal
+    later = F.col("later_changes") if in_turn else F.lit(0)
+    changes = F.when(same, 0).otherwise(1) + later
+    change_type = F.when(F.col("_present").isNull(), F.lit("Created")).when(changes == 0, F.lit("None")).otherwise(
         F.lit("Updated")
     )
-    scored = joined.withColumn("change_type", change_type).withColumn(
+    version = F.when(F.col("_present").isNull(), later + 1).otherwise(F.col("old_version") + changes).cast("bigint")
+    scored = joined.withColumns({"change_type": change_type, "new_version": version}).withColumn(
         "new_score", F.when(F.col("change_type") != "None", new_score_expr(as_of))
     )
     move = F.abs(F.col("new_score") - F.col("old_score"))

@@ -87,24 +87,6 @@ def build_item_events(changes: DataFrame, batch_id: str, as_of: dt.datetime | st
     )
 
 
-def deleted_item_events(deleted: DataFrame, batch_id: str, as_of: dt.datetime | str = AS_OF) -> DataFrame:
-    """Deleted events for removed catalog rows: only id, type, title and provider are set."""
-    return deleted.select(
-        F.col("id").alias("content_id"),
-        F.lit("Deleted").alias("change_type"),
-        F.col("type").alias("content_type"),
-        "title",
-        F.lit(None).cast("decimal(10,2)").alias("score"),
-        F.lit(None).cast("decimal(10,2)").alias("previous_score"),
-        F.lit(None).cast("timestamp").alias("published_at"),
-        F.lit(None).cast("array<string>").alias("categories"),
-        "source_provider",
-        ts_lit(as_of).alias("event_timestamp"),
-        F.lit(1).cast("int").alias("event_version"),
-        F.sha2(F.concat_ws("|", F.lit(batch_id), F.col("id"), F.lit("deleted")), 256).alias("event_id"),
-    )
-
-
 BATCH_TOPIC = "content-batch"
 ITEM_TOPIC = "content-changed"
 

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from contentlens.config import AS_OF
 from contentlens.functions.dates import parse_iso, ts_lit
 from contentlens.functions.durations import iso_seconds, minutes_seconds
-from contentlens.functions.text import is_blank, utf16_length
-from contentlens.sources.feeds import is_json, read_canonical_envelopes, read_json_pages, read_xml_pages
+from contentlens.functions.text import is_blank, is_json, utf16_length
+from contentlens.sources.feeds import canonical_items, read_canonical_envelopes, read_json_pages, read_xml_pages
 
 JSON_PROVIDER = "provider1"
 XML_PROVIDER = "provider2"
@@ -324,19 +324,11 @@ def ingest_canonical_feed_strict(envelopes: DataFrame) -> DataFrame:
     The whole-envelope test is an array predicate on the parsed envelope, evaluated
     before its items are exploded, so it needs no grouping or shuffle.
     """
-    from contentlens.sources.feeds import CANONICAL_SCHEMA
-
     parsed = envelopes.select(
-        "envelope_id", "received_at",
-        is_json(F.col("body")).alias("envelope_ok"),
-        F.from_json(F.col("body"), CANONICAL_SCHEMA).alias("doc"),
-    )
-    known = F.forall(
-        F.coalesce(F.col("doc.items"), F.array().cast(parsed.schema["doc"].dataType["items"].dataType)),
-        lambda item: F.coalesce(F.lower(item["type"]).isin("video", "article"), F.lit(False)),
+        "envelope_id", is_json(F.col("body")).alias("envelope_ok"), canonical_items(F.col("body")).alias("items")
     )
-    items = parsed.where(F.col("envelope_ok") & known).select(
-        "envelope_id", "received_at", F.posexplode(F.col("doc.items")).alias("position", "item")
-    ).withColumn("position", F.col("position").cast("int"))
+    known = F.forall("items", lambda item: F.coalesce(F.lower(item["type"]).isin("video", "article"), F.lit(False)))
+    items = parsed.where(F.col("envelope_ok") & known).select("envelope_id", F.posexplode("items").alias("position", "item"))
+    items = items.withColumn("position", F.col("position").cast("int"))
     kind = F.lower(F.col("item")["type"])
     return items.select(*_canonical_item_columns(kind)).drop("transformed_at")

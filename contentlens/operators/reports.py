@@ -6,45 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_report(outcomes: DataFrame, target: str = "catalog") -> DataFrame:
-    """Processed, succeeded and failed counts, failed ids, success rate and status.
+def write_report(outcomes: DataFrame) -> DataFrame:
+    """How each write went, with the ids that failed.
 
-    ``outcomes`` has one row per attempted id with ``ok``.  A catalog write is a Success
-    with at least one row and no failure; index and serving writes (partial writers) are
-    a Success when nothing failed, a Partial Success when some rows were written, else
-    Failed.  Failed ids stay a DataFrame (:func:`failed_ids`), never a list in one row.
+    ``outcomes`` has one row per attempted item (``write_outcomes``); a write is one batch and
+    target.  Its status is Success without a failure, Partial Success if some items were written,
+    else Failed.  Returns one row per write and failed id, so a long list of failures is never
+    gathered in one place, and one row with a null ``failed_id`` for a write without failures.
     """
-    agg = outcomes.agg(
-        F.count("*").alias("processed"),
-        F.count_if("ok").alias("succeeded"),
-        F.count_if(~F.col("ok")).alias("failed"),
-    )
-    rate = F.when(F.col("processed") > 0, F.round(F.col("succeeded") * 100.0 / F.col("processed"), 2)).otherwise(0.0)
-    if target == "catalog":
-        status = (
-            F.when((F.col("succeeded") >= 1) & (F.col("failed") == 0), F.lit("Success"))
-            .when(F.col("succeeded") >= 1, F.lit("Partial Success"))
-            .otherwise(F.lit("Failed"))
-        )
-    else:
-        status = (
-            F.when((F.col("failed") == 0) & (F.col("processed") > 0), F.lit("Success"))
-            .when(F.col("succeeded") >= 1, F.lit("Partial Success"))
-            .otherwise(F.lit("Failed"))
-        )
-    return agg.select(
-        F.lit(target).alias("target"),
-        F.col("processed").cast("bigint"),
-        F.col("succeeded").cast("bigint"),
-        F.col("failed").cast("bigint"),
-        rate.cast("double").alias("success_rate"),
-        status.alias("status"),
-    )
-
-
-def failed_ids(outcomes: DataFrame) -> DataFrame:
-    """The ids whose write failed."""
-    return outcomes.where(~F.col("ok")).select("id")
+    write, ok = ["batch_id", "target"], F.coalesce("ok", F.lit(False))
+    totals = outcomes.groupBy(write).agg(F.count("*").alias("processed"), F.count_if(ok).alias("succeeded"))
+    failed = F.col("processed") - F.col("succeeded")
+    status = F.when(failed == 0, "Success").when(F.col("succeeded") > 0, "Partial Success").otherwise("Failed")
+    ids = outcomes.where(~ok).select(*write, F.col("content_id").alias("failed_id")).distinct()
+    rate = F.round(F.col("succeeded") * 100.0 / F.col("processed"), 2)
+    return totals.join(ids, write, "left").select(
+        *write, "processed", "succeeded", failed.alias("failed"), rate.alias("success_rate"), status.alias("status"), "failed_id")
 
 
 def build_retry_list(outcomes: DataFrame) -> DataFrame:

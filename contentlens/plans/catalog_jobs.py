@@ -14,6 +14,7 @@ from contentlens.config import AS_OF
 from contentlens.operators import events as E
 from contentlens.operators import monitoring as MON
 from contentlens.operators import quality as Q
+from contentlens.operators import reports
 from contentlens.operators import scoring as S
 from contentlens.operators import merge as M
 from contentlens.plans.sync import write_batch_event
@@ -137,16 +138,8 @@ def recent_catalog_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome of writing the rescored catalog: a row is written when it has a score.
-
-    Processed rows are all catalog rows; failed ids are those that could not be scored.
-    A catalog write succeeds with at least one row written and no failure; otherwise it
-    is a partial success when some rows were written, else failed.
-    """
-    from contentlens.operators.reports import write_report as report
-
-    rescored = S.rescore_all(_catalog(spark, data_dir), AS_OF)
-    return report(rescored.select("id", (~F.col("is_error")).alias("ok")), target="catalog")
+    """Outcome of every write to the catalog, the index and the serving table, with the ids that failed."""
+    return reports.write_report(load_table(spark, data_dir, "write_outcomes"))
 
 
 # ---------------------------------------------------------------- expected-result SQL

@@ -10,12 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STR_MAP = "map<string,string>"
-
+from contentlens.functions.text import is_json
 
-def is_json(body: Column) -> Column:
-    """Whether a text is valid JSON; an object may repeat keys."""
-    return F.json_object_keys(body).isNotNull() | F.try_parse_json(body).isNotNull()
+_STR_MAP = "map<string,string>"
 
 
 def _get_ci(m: Column, key: str) -> Column:
@@ -81,20 +78,26 @@ XML_SCHEMA = (
 )
 
 # The document must be one <feed>; declarations, instructions and comments may stand around it.
-_MISC = r"(?:\s|<\?[^>]*\?>|<!--(?:(?!-->)[\s\S])*+-->)*+"
+_DOCTYPE = r"<!DOCTYPE[^>\[]*+(?:\[[^\]]*+\]\s*+)?>"
+_MISC = rf"(?:\s|<\?[^>]*\?>|<!--(?:(?!-->)[\s\S])*+-->|{_DOCTYPE})*+"
 _FEED_START = rf"\A\uFEFF?{_MISC}<feed[\s>/]"
 _FEED_END = rf"(?:</feed\s*>|/>){_MISC}\z"
+_SECOND_ROOT = rf"</feed\s*>{_MISC}<[^/!?]"
+
+
+def _one_root(body: Column) -> Column:
+    return body.rlike(_FEED_START) & body.rlike(_FEED_END) & ~body.rlike(_SECOND_ROOT)
 
 
 def read_xml_pages(pages: DataFrame) -> DataFrame:
     """XML provider pages -> item rows with raw text fields (entities decoded, spaces kept)."""
-    body = F.regexp_replace("body", r"\A\uFEFF", "")
+    body = F.regexp_replace(F.regexp_replace("body", r"\A\uFEFF", ""), _DOCTYPE, "")
     doc = F.from_xml(
         body,
         XML_SCHEMA,
         {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
     )
-    parsed = pages.select("page_id", "fetched_at", (F.col("body").rlike(_FEED_START) & F.col("body").rlike(_FEED_END)).alias("root_ok"), doc.alias("doc"))
+    parsed = pages.select("page_id", "fetched_at", _one_root(F.col("body")).alias("root_ok"), doc.alias("doc"))
     ok = F.col("root_ok") & F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull()
     with_items = parsed.select(
         "page_id",
@@ -126,16 +129,19 @@ def read_xml_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-CANONICAL_SCHEMA = (
-    "items array<struct<type:string, id:string, title:string, publishedAt:string, categories:array<string>, "
-    "sourceProvider:string, transformedAt:string, metrics:struct<views:bigint, likes:bigint, duration:string, "
-    "readingTime:bigint, reactions:bigint, comments:bigint>>>, "
-    "pagination struct<totalItems:int, currentPage:int, pageSize:int>, "
-    "provider struct<providerId:string, providerName:string, fetchedAt:string, fetchDuration:string>, "
-    "errors array<string>"
+CANONICAL_ITEM = (
+    "type string, id string, title string, publishedAt string, categories array<string>, sourceProvider string, "
+    "transformedAt string, metrics struct<views:bigint, likes:bigint, duration:string, readingTime:bigint, "
+    "reactions:bigint, comments:bigint>"
 )
 
 
+def canonical_items(body: Column) -> Column:
+    """The items of an envelope, read one by one: an element that is no object is an item without fields."""
+    elements = F.from_json(body, "items array<string>")["items"]
+    return F.transform(elements, lambda e: F.coalesce(F.from_json(e, CANONICAL_ITEM), F.from_json(F.lit("{}"), CANONICAL_ITEM)))
+
+
 def read_canonical_envelopes(envelopes: DataFrame) -> DataFrame:
     """Canonical envelopes -> item rows (camelCase fields), position over all items.
 
@@ -143,14 +149,11 @@ def read_canonical_envelopes(envelopes: DataFrame) -> DataFrame:
     unreadable envelope or one with no items).
     """
     parsed = envelopes.select(
-        "envelope_id",
-        "received_at",
-        is_json(F.col("body")).alias("envelope_ok"),
-        F.from_json(F.col("body"), CANONICAL_SCHEMA).alias("doc"),
+        "envelope_id", "received_at", is_json(F.col("body")).alias("envelope_ok"), canonical_items(F.col("body")).alias("items")
     )
     return parsed.select(
         "envelope_id",
         "received_at",
         "envelope_ok",
-        F.posexplode_outer(F.when(F.col("envelope_ok"), F.col("doc.items"))).alias("position", "item"),
+        F.posexplode_outer(F.when(F.col("envelope_ok"), F.col("items"))).alias("position", "item"),
     ).withColumn("position", F.col("position").cast("int"))

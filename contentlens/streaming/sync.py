@@ -37,8 +37,9 @@ def sync_stream(
 ) -> DataFrame:
     """Run the sync on every micro-batch of the two page streams; return the final catalog.
 
-    Within one micro-batch an id arriving with two contents takes the latest fetched
-    page (a stream cannot stop on it); across micro-batches the later batch overrides.
+    Pages arrive in the order in which they were fetched.  An id takes the content of its latest
+    page, and its version rises with every change on the way, so the catalog is the same however
+    pages fall into micro-batches.
     """
     pages = json_pages.select(F.lit(I.JSON_PROVIDER).alias("provider"), *PAGE_COLUMNS).unionByName(
         xml_pages.select(F.lit(I.XML_PROVIDER).alias("provider"), *PAGE_COLUMNS)

@@ -14,6 +14,7 @@ shuffled; otherwise both sides shuffle on ``id``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from contentlens.functions.dates import iso_text, ts_lit
 from contentlens.operators.ingest import CONTENT_COLUMNS, METRIC_COLUMNS
 from contentlens.sources.catalog import read_catalog
 
+# The content fields without the metrics, which change most often.
+DESCRIPTIVE_COLUMNS = tuple(c for c in CONTENT_COLUMNS if c not in METRIC_COLUMNS)
+
 # Largest incoming id set broadcast to prune the catalog (ids only: ~100 bytes a row).
 BROADCAST_ID_ROWS = 2_000_000
 
@@ -269,3 +273,21 @@ def build_change_log(changes: DataFrame, batch_id: str, as_of: dt.datetime | str
         ts_lit(as_of).alias("detected_at"),
         F.lit(batch_id).alias("sync_batch_id"),
     )
+
+
+def compare_change_rules(changes: DataFrame, a: Collection[str] = CONTENT_COLUMNS, b: Collection[str] = DESCRIPTIVE_COLUMNS) -> DataFrame:
+    """What a sync would do with each incoming id if it compared only the fields in ``a`` or in ``b``.
+
+    ``changes`` is a change set that compares all fields.  Where the two rules disagree,
+    ``score_lag`` is how far the stored score is behind the score of the incoming content.
+    """
+
+    def change(fields: Collection[str]) -> Column:
+        differs = F.lit(False)
+        for field in fields:
+            differs = differs | ~_same(f"new_{field}", f"old_{field}")
+        return F.when(F.col("change_type") == "Created", "Created").when(differs, "Updated").otherwise("None")
+
+    both = changes.select("id", change(a).alias("change_a"), change(b).alias("change_b"), (F.col("new_score") - F.col("old_score")).alias("lag"))
+    lag = F.when(F.col("change_a") != F.col("change_b"), F.col("lag")).cast("decimal(11,2)")
+    return both.select("id", "change_a", "change_b", lag.alias("score_lag"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contentlens.sources.sinks import stored
@@ -33,3 +35,37 @@ def build_content_history(item_events: DataFrame) -> DataFrame:
     return ended.where(~F.col("state.change_type").eqNullSafe("Deleted")).select(
         "content_id", "valid_from", F.coalesce("_next", "_next_range").alias("valid_to"), "state.*"
     )
+
+
+def track_leaderboards(history: DataFrame, days: list[dt.date], n: int = 10) -> DataFrame:
+    """The first ``n`` of every leaderboard at the end of each of ``days``, with their ranks on the day before.
+
+    ``history`` comes from :func:`build_content_history`, in UTC; ``days`` are in order.  Boards are
+    'all' and one for each content type, by score and then content id, both descending.  A previous rank
+    counts over the whole board.  Only the few leaders of a board are ever sorted together: ranks
+    of the day before are counts of better contents, added up where the contents lie.
+    """
+    ends = F.array(*(F.struct(F.lit(i).alias("number"), F.lit(d).alias("day")) for i, d in enumerate(days)))
+
+    def stands(day: Column) -> Column:
+        midnight = F.date_add(day["day"], 1).cast("timestamp")
+        return (F.col("valid_from") < midnight) & (F.col("valid_to").isNull() | (F.col("valid_to") >= midnight))
+
+    states = history.where("score is not null").select(
+        "content_id", "title", "score", F.array(F.lit("all"), "content_type").alias("boards"), F.explode(F.filter(ends, stands)).alias("end")
+    ).select("end.*", F.explode("boards").alias("board"), "content_id", "title", "score")
+    order = Window.partitionBy("number", "board").orderBy(F.desc("score"), F.desc("content_id"))
+    leaders = states.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
+    leaders = stored(leaders, "leaders")  # at most n rows for each board and day
+    # Where each leader stood the day before, and how many stood above it there.
+    before = leaders.select((F.col("number") - 1).alias("number"), "board", "content_id")
+    stood = stored(states.join(before, ["number", "board", "content_id"], "left_semi").select("number", "board", "content_id", "score"), "stood")
+    marks = stood.groupBy("number", "board").agg(F.array_sort(F.collect_list(F.struct("score", "content_id"))).alias("marks"))
+    place = F.struct("score", "content_id")
+    above = [F.count_if(place > F.get("marks", F.lit(i))).alias(f"above_{i}") for i in range(n)]
+    counted = states.join(marks, ["number", "board"]).groupBy("number", "board").agg(F.first("marks").alias("marks"), *above)
+    ranks = counted.select(
+        (F.col("number") + 1).alias("number"), "board", F.inline(F.arrays_zip(F.col("marks"), F.array(*(f"above_{i}" for i in range(n))).alias("above")))
+    ).where("marks is not null").select("number", "board", "marks.content_id", (F.col("above") + 1).alias("previous_rank"))
+    return leaders.join(ranks, ["number", "board", "content_id"], "left").select(
+        "day", "board", F.col("rank").cast("bigint"), "content_id", "title", "score", "previous_rank")

@@ -134,6 +134,11 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.detect_changes(_changes(spark, data_dir))
 
 
+def compare_change_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which updates a sync would save by not comparing metrics, and how far scores would lag behind."""
+    return C.compare_change_rules(_changes(spark, data_dir))
+
+
 def diff_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changed fields of Updated ids."""
     return C.diff_fields(_changes(spark, data_dir))

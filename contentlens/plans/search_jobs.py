@@ -121,6 +121,12 @@ def report_search_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.report_search_gaps(_requests(spark, data_dir), catalog, S.Index.of_catalog(catalog))
 
 
+def build_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The completion table of the search box."""
+    index = S.Index.of_catalog(_catalog(spark, data_dir), ("title",))
+    return S.build_suggestions(_requests(spark, data_dir), index.terms.select("term"))
+
+
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every search request checked, with defaults and error codes."""
     return S.validate_requests(_requests(spark, data_dir)).select(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, duck
 from contentlens.operators import history, read_side, reports, scorers
+from contentlens.operators.changes import compare_change_rules
 from contentlens.plans import monitoring_jobs as MJ
 from contentlens.session import child_names, load_table, state_root
 
@@ -18,6 +19,7 @@ from contentlens.session import child_names, load_table, state_root
 @pytest.mark.parametrize("job, sql", [
     (MJ.build_content_history, MJ.BUILD_CONTENT_HISTORY_SQL), (MJ.build_retry_list, MJ.BUILD_RETRY_LIST_SQL),
     (MJ.audit_read_models, MJ.AUDIT_READ_MODELS_SQL), (MJ.resend_lost_changes, MJ.RESEND_LOST_CHANGES_SQL),
+    (MJ.track_leaderboards, MJ.TRACK_LEADERBOARDS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_job_equals_sql(spark, sf001, odd_dir, job, sql, folder):
@@ -79,3 +81,17 @@ def test_callers_bring_their_own_scorers(spark, sf0001):
     assert [(r.score_a, r.id) for r in podcasts] == sorted(((r.score_a, r.id) for r in podcasts), reverse=True)
     assert all(float(r.score_a) == len(titles[r.id]) + 0.01 and r.score_b is None and r.rank_change is None for r in podcasts)
     assert all(r.rank_change == 0 for r in got.values() if r.type != "podcast")
+
+
+def test_change_rules_compare_the_callers_fields(spark):
+    old = {"type": "video", "title": "A", "views": 1, "likes": None}
+    rows = [("same", "None", {}), ("views", "Updated", {"views": 2}), ("title", "Updated", {"title": "a"}), ("new", "Created", {})]
+    changes = spark.createDataFrame(
+        [(i, kind, *{**old, **new}.values(), *(None if kind == "Created" else v for v in old.values()), 3.5, 1.0) for i, kind, new in rows],
+        "id string, change_type string, new_type string, new_title string, new_views int, new_likes int, "
+        "old_type string, old_title string, old_views int, old_likes int, new_score double, old_score double")
+    got = {r.id: tuple(r)[1:] for r in compare_change_rules(changes, ("title", "views"), ("title",)).collect()}
+    assert {i: v[:2] for i, v in got.items()} == {
+        "same": ("None", "None"), "views": ("Updated", "None"), "title": ("Updated", "Updated"), "new": ("Created", "Created")}
+    assert {i for i, v in got.items() if v[2] is not None} == {"views"} and float(got["views"][2]) == 2.5
+    assert {r.change_a for r in compare_change_rules(changes, (), ()).collect()} == {"None", "Created"}

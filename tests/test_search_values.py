@@ -180,3 +180,19 @@ def test_unknown_types_and_sorts_keep_requests_apart(spark):
         "*", "cast(null as int) page", "cast(null as int) page_size", "cast(null as double) min_score", "cast(null as double) max_score")
     got = {r.request_id: (r.group_id, r.group_size) for r in S.dedupe_requests(requests).collect()}
     assert got == {1: (1, 2), 5: (1, 2), 2: (2, 3), 4: (2, 3), 8: (2, 3), 3: (3, 1), 6: (6, 1), 7: (7, 1)}
+
+
+def test_suggestions_begin_with_what_was_typed(spark):
+    keywords = ["River", "river ", "river garden", "garden", "RIVER-GARDEN", "rivre", "rock", "ox", "", "river"]
+    requests = spark.createDataFrame(
+        [(i, None, k, None, None, None, None, None, None) for i, k in enumerate(keywords)],
+        "request_id bigint, requested_at timestamp, keyword string, type string, sort string, page int, page_size int, min_score double, max_score double")
+    terms = spark.createDataFrame([(t,) for t in ("river", "garden", "rock")], "term string")
+    got = sorted(tuple(r) for r in S.build_suggestions(requests, terms, n=2).collect())
+    counts = {"river": 3, "river garden": 2, "garden": 1, "rock": 1}
+    prefixes = {p[:i] for p in counts for i in range(1, len(p) + 1) if p[i - 1] != " "}
+    want = []
+    for prefix in prefixes:
+        best = sorted((-n, p) for p, n in counts.items() if p.startswith(prefix))[:2]
+        want += [(prefix, place, p, -n) for place, (n, p) in enumerate(best, 1)]
+    assert got == sorted(want)

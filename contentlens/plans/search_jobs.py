@@ -14,8 +14,9 @@ from contentlens.operators import index as IX
 from contentlens.operators import merge as M
 from contentlens.operators import ranking as R
 from contentlens.operators import search as S
+from contentlens.operators import single_search as ONE
 from contentlens.operators.fuzzy import expand_terms
-from contentlens.functions.text import tokens
+from contentlens.functions.text import is_blank, tokens
 from contentlens.session import load_table, run_folder
 from contentlens.sources import sinks
 
@@ -97,14 +98,21 @@ def _single_request(spark: SparkSession, req: dict) -> DataFrame:
     )
 
 
-def search(spark: SparkSession, data_dir: str, request: dict | None = None) -> DataFrame:
-    """The flagship search: one request over the catalog, a page of hits with relevance and total."""
+def search(spark: SparkSession, data_dir: str, request: dict | None = None, index_folder: str | None = None) -> DataFrame:
+    """The flagship search: one request over the catalog, a page of hits with relevance and total.
+
+    ``index_folder`` names an index stored by :func:`single_search.write_index`; without it the
+    index is built from the catalog.  An invalid request gives no rows.
+    """
     catalog = _catalog(spark, data_dir)
-    req = request or FLAGSHIP_REQUEST
-    kind = "blank" if not (req["keyword"] or "").strip() else "keyword"
-    deepest = (req["page"] or 1) * (req["page_size"] or 20)
-    hits, _ = S.answer(_single_request(spark, req), catalog, kinds=(kind,), deepest=deepest)
-    return hits.select("position", *R.RESULT_COLUMNS, "relevance", "total")
+    asked = _single_request(spark, request or FLAGSHIP_REQUEST)
+    valid = S.validate_requests(asked).where("valid").withColumn("blank", is_blank(F.col("keyword"))).first()
+    if valid is None or valid["blank"]:
+        hits, _ = S.answer(asked, catalog, kinds=("blank",))
+        return hits.select("position", *R.RESULT_COLUMNS, "relevance", "total")
+    index = ONE.open_index(spark, index_folder) if index_folder else S.Index.of_catalog(catalog)
+    fields = ("keyword", "type", "sort", "page", "page_size", "min_score", "max_score")
+    return ONE.search_one(index, catalog, ONE.Request(*(valid[f] for f in fields)))
 
 
 def search_weighted_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from contentlens.operators import search as S
 from contentlens.operators.index import build_postings, to_search_documents
+from contentlens.operators.single_search import Request, open_index, search_one, write_index
 
 WORDS = ["vista", "visa", "vistas", "garden", "gardens", "river", "rivers", "ox", "alpha", "alphabet", "été"]
 CATEGORIES = ["travel", "travels", "Food", "garden tips", "news"]
@@ -140,6 +141,20 @@ def test_pages_and_totals_of_all_requests(spark, tables):
         assert [r for *_, r in got] == pytest.approx([r for _, r in want[first : first + size]], abs=2e-6)
 
 
+def test_a_stored_index_gives_the_same_pages(spark, tables, scratch):
+    rows, catalog, _ = tables
+    index = open_index(spark, write_index(build_postings(to_search_documents(catalog)), scratch))
+    for request in REQUESTS:
+        keyword, kind, sort, page, size, low, high = request
+        if kind == "podcast" or not (keyword or "").strip() or page == 900:
+            continue
+        got = search_one(index, catalog, Request(keyword, kind and kind.lower(), sort or "Score", page or 1, size or 20, low, high)).collect()
+        want, first = expected(request, rows), ((page or 1) - 1) * (size or 20)
+        assert [(r.position, r.id, r.total) for r in sorted(got, key=lambda r: r.position)] == [
+            (first + n + 1, d, len(want)) for n, (d, _) in enumerate(want[first : first + (size or 20)])]
+        assert {r.id: r.relevance for r in got} == {r.id: pytest.approx(dict(want)[r.id], abs=2e-6) for r in got}
+
+
 def test_search_gaps_agree_with_the_totals(spark, tables):
     rows, catalog, requests = tables
     want = {}

@@ -109,9 +109,9 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
     ``mixed`` is a struct: ``size`` in tokens, its ``source_size`` and ``target``, and
     ``taken``, the tokens that the mix takes of it, copies counted.  A rate is rounded
     down to whole copies; documents then get one more copy in a fixed random order, by
-    chances equal to the fractions cut off, until their source meets its target.  The
-    last one is taken in part, so a source misses its target by a few tokens at most,
-    and reruns agree.  Equal rows are treated alike.  Null texts have size 0; rows with a
+    chances equal to the fractions cut off, until the next would take their source past its
+    target.  One more copy then goes to the document whose size comes nearest to what is
+    missing, if it helps.  Reruns agree.  Equal rows are treated alike.  Null texts have size 0; rows with a
     null source are a source of their own.  An empty table gives no rows.
     """
     row = F.struct(
@@ -146,7 +146,14 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
     left = F.col("need") - (F.col("before") - F.col("first"))
     last = turns.where("turn is not null").join(by_source(needs), F.col("source").eqNullSafe(F.col("__source"))).where(
         (left > 0) & (left <= F.col("tokens"))
-    ).select(F.col("source").alias("__last"), F.col("turn").alias("last_turn"), (left / F.col("tokens")).alias("last_part"))
+    ).select(F.col("source").alias("__last"), F.col("turn").alias("last_turn"), left.alias("rest"))
+    # What is missing when the next document would be too much goes to the one that fits best.
+    rest = F.col("rest")
+    miss = F.abs(F.col("tokens") - rest)
+    last = turns.join(by_source(last), F.col("source").eqNullSafe(F.col("__last"))).where("turn >= last_turn")
+    last = last.groupBy("__last", "last_turn").agg(
+        F.min_by(F.when(miss < rest, F.col("turn")), F.struct(miss, F.col("turn"))).alias("fit_turn")
+    )
     needs = written(needs.join(last, F.col("__source").eqNullSafe(F.col("__last")), "left").drop("__last"), "mix")
 
     at = F.struct(*(F.col(c) for c in needs.columns)).alias("__plan")
@@ -158,7 +165,7 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
     last_turn = F.coalesce("__plan.last_turn", F.when(F.col("__plan.need") > 0, F.lit(float("inf"))), F.lit(-1.0))
     extra = (
         F.when(turn < last_turn, size)
-        .when(turn == last_turn, F.round(size * F.col("__plan.last_part")).cast("long"))
+        .when(turn == F.col("__plan.fit_turn"), size)
         .otherwise(F.lit(0))
     )
     mixed = F.struct(
@@ -171,11 +178,9 @@ def plan_mix(docs: DataFrame, size: Column, mix: MixTargets, prior: Column | Non
 def repeat_documents(docs: DataFrame, mix: MixTargets) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, with the columns of ``docs``.
 
-    Documents are taken whole: the last one of a source, which the plan takes in part, gets a
-    further copy if that brings the source nearer to its target.  Equal rows are treated
-    alike.  Documents without words are never taken.
+    Equal rows are treated alike.  Documents without words are never taken.
     """
     planned = plan_mix(docs, word_count(F.col("text")), mix)
     size, taken = F.col("mixed.size"), F.col("mixed.taken")
-    copies = F.array_repeat(F.lit(True), F.round(taken / size).cast("int"))
+    copies = F.array_repeat(F.lit(True), (taken / size).cast("int"))
     return planned.where(taken > 0).select("*", F.explode(copies).alias("__copy")).select(docs.columns)

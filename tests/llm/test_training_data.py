@@ -209,19 +209,18 @@ def test_mix_meets_targets(spark, texts):
     for r in rows:
         taken[r.source] += r.taken
         total[r.source] += r["size"]
-        assert 0 <= r.taken <= 2 * r["size"]
+        assert r.taken in (0, r["size"], 2 * r["size"])
     targets = {r.source: r.target for r in rows}
-    assert all(abs(taken[s] - targets[s]) <= 2 and targets[s] <= 2 * total[s] + 1e-6 for s in targets)
+    largest = {s: max(r["size"] for r in rows if r.source == s) for s in targets}
+    assert all(abs(taken[s] - targets[s]) <= largest[s] / 2 + 1 and targets[s] <= 2 * total[s] + 1e-6 for s in targets)
     assert abs(sum(targets.values()) - 1.5 * sum(total.values())) < 1e-3
     mixed = mixing.repeat_documents(docs, mixing.MixTargets())
     assert mixed.columns == docs.columns
-    whole, words, largest = {(i, text) for i, text, *_ in texts}, Counter(), Counter()
+    whole, words = {(i, text) for i, text, *_ in texts}, Counter()
     for r in mixed.collect():
         assert (r.doc_id, r.text) in whole
         words[r.source] += len(re.findall(r"[^ \t-\r]+", r.text))
-    for _, text, source, _ in texts:
-        largest[source] = max(largest[source], len(re.findall(r"[^ \t-\r]+", text or "")))
-    assert all(abs(words[s] - targets[s]) <= largest[s] / 2 + 2 for s in targets)
+    assert words == +taken  # the corpus holds what the plan says
     assert mixing.repeat_documents(docs.limit(0), mixing.MixTargets()).count() == 0
 
 

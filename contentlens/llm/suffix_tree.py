@@ -46,7 +46,7 @@ class TreeOptions:
     depth: int = 2
     weight: float = 100.0
     least_gain: float = 2.0
-    block_words: int = 1_000_000
+    block_words: int = 700_000
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -142,8 +142,8 @@ def _summed(asked: DataFrame, kind: type, answer: Callable[[np.ndarray], np.ndar
 
 def _sums(told: pa.Table, run: int, kind: type) -> np.ndarray:
     """What a block was told about its runs of ``run`` words, in the order in which it asked."""
-    rows = [(r["part"], r["sums"]) for r in told.select(["run", "part", "sums"]).to_pylist() if r["run"] == run]
-    return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for _, x in sorted(rows))])
+    own = told.filter(pc.equal(told["run"], run)).select(["part", "sums"]).sort_by("part")
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x.as_py(), kind) for x in own["sums"])])
 
 
 @dataclasses.dataclass(frozen=True)

@@ -22,8 +22,12 @@ from contentlens.llm.text import WHITE_SPACE, mix, shingle_hashes, word_hashes
 
 #: Words in an n-gram, and the least similarity in percent.
 SHINGLE, PERCENT = 5, 80
-#: Fewest groups of elements counted in a set's point; larger sets have a group for every few elements.
-GROUPS, GROUP_ELEMENTS = 64, 4
+#: Fewest groups of elements counted in a set's point; larger sets have a group for every element or two.
+GROUPS = 256
+#: Neighbouring groups that the R-tree counts as one; the pairs it finds are bounded by all groups.
+MERGED = 4
+#: Pairs bounded at once.
+PAIRS = 4096
 #: Cells of the table that estimates how frequent an element is.
 CELLS = 1 << 18
 #: Sets of a block that one R-tree holds; larger blocks are searched part by part.
@@ -43,7 +47,7 @@ def _key_of(elements: np.ndarray) -> int:
 def _point_of(elements: np.ndarray) -> bytes:
     """Element counts by hash group, one byte each; the number of groups is a power of two."""
     groups = GROUPS
-    while groups * GROUP_ELEMENTS < len(elements):
+    while groups < len(elements):
         groups *= 2
     while True:
         counts = np.bincount(((elements >> np.uint64(32)) % np.uint64(groups)).astype(np.int64), minlength=groups)
@@ -153,14 +157,20 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b")
 
 
-def _similar(pairs: DataFrame, points: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that are similar: bounded by their points, then compared element by element."""
+def _likely(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets whose points leave room for the least similarity."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = [_may_overlap(*x) for x in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    return _with_both(pairs, points, "point").mapInArrow(bound, "a long, b long")
+
+
+def _similar(likely: DataFrame, docs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that are similar, compared element by element."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -170,7 +180,7 @@ def _similar(pairs: DataFrame, points: DataFrame, docs: DataFrame, described: Da
                 keep.append(overlap * (100 + PERCENT) >= needed_overlap(len(one), len(two), PERCENT))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    likely = written(_with_both(pairs, points, "point").mapInArrow(bound, "a long, b long"), "likely")
+    likely = written(likely, "likely")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     elements = _elements_of(docs, described, wanted)
     return written(_with_both(likely, elements, "elements").mapInArrow(compare, "a long, b long"), "similar")
@@ -220,6 +230,16 @@ def _ended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]
     yield None
 
 
+def _leave_room(points: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """For pairs of rows of ``points``, whether the summed minima leave room for the least similarity."""
+    needed = needed_overlap(*(points.sum(axis=1, dtype=np.int64)[x] for x in (one, two)), PERCENT)
+    most = [np.zeros(0, np.int64)]
+    for start in range(0, len(one), PAIRS):
+        part = slice(start, start + PAIRS)
+        most.append(np.minimum(points[one[part]], points[two[part]]).sum(axis=1, dtype=np.int64))
+    return np.concatenate(most) * (100 + PERCENT) >= needed
+
+
 def _search_cell(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     sets, roots = cell["set"].to_numpy(), cell["root"].to_numpy()
     held, asks = cell["held"].to_numpy(), cell["asks"].to_numpy()
@@ -229,12 +249,16 @@ def _search_cell(cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     # Similar sets have equally many groups, or one has twice as many as the other.
     for width in np.unique(groups):
         near = np.flatnonzero((groups == width) | (groups == 2 * width))
-        points = np.array([_fold(raw[i], width) for i in near])
+        points = np.array([_fold(raw[i], width) for i in near], np.uint16)
+        merged = points.reshape(len(near), -1, MERGED).sum(axis=2, dtype=np.int64)
         tree_rows, query_rows = np.flatnonzero(held[near]), np.flatnonzero(asks[near])
-        query, row = CountTree(points[tree_rows], PERCENT).pairs(points[query_rows])
-        one, two = near[query_rows[query]], near[tree_rows[row]]
+        query, row = CountTree(merged[tree_rows], PERCENT).pairs(merged[query_rows])
+        query, row = query_rows[query], tree_rows[row]
+        one, two = near[query], near[row]
         new = (roots[one] != roots[two]) & (np.minimum(groups[one], groups[two]) == width)
-        pairs.append((sets[one[new]], sets[two[new]]))
+        query, row = query[new], row[new]
+        room = _leave_room(points, query, row)
+        pairs.append((sets[near[query[room]]], sets[near[row[room]]]))
     one, two = (np.concatenate(x) for x in zip(*pairs))
     return np.minimum(one, two), np.maximum(one, two)
 
@@ -266,13 +290,13 @@ def group_similar(docs: DataFrame) -> DataFrame:
     first_pairs = shared.join(central, "element").where("set <> most.set").select(
         F.least("set", "most.set").alias("a"), F.greatest("set", "most.set").alias("b")
     ).distinct()
-    links = _similar(first_pairs, points, docs, described)
+    links = _similar(_likely(first_pairs, points), docs, described)
 
     roots = components(links)
     blocks = shared.join(roots, shared["set"] == roots["node"], "left").select(
         "element", "set", F.coalesce("root", "set").alias("root")
     )
-    more = _similar(_search_blocks(blocks, points), points, docs, described)
+    more = _similar(_search_blocks(blocks, points), docs, described)
     if more.take(1):
         roots = components(links.union(more))
     firsts = rows.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("first"))

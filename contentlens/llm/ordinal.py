@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 FEATURES = 1 << 20
 #: Labelled rows to fit on, taken in a fixed random order; they and their features pass through the driver.
 SAMPLE_ROWS = 8000
-#: Least correlation with the grade at which a feature gets a weight, and in how many standard errors.
-CORRELATION, ERRORS = 0.12, 4.0
+#: A feature gets a weight if its correlation with the grade is as many standard errors from zero, so that
+#: more ratings let rarer words count.  What it adds to the fit must then outweigh as many errors of its slope.
+ERRORS, SPARSITY = 4.0, 0.3
 #: Words whose weights a task remembers; common words come early.
 REMEMBERED_WORDS = 200_000
 
@@ -84,7 +85,7 @@ def fit_grades(
     rows: np.ndarray, features: np.ndarray, values: np.ndarray, grades: np.ndarray, density: bool,
     penalty: float = 1e-3, steps: int = 300,
 ) -> OrdinalModel:
-    """Fit weights and ordered thresholds by gradient ascent on the penalised likelihood.
+    """Fit weights and ordered thresholds by proximal gradient ascent on the penalised likelihood.
 
     ``rows``, ``features`` and ``values`` list the non-zero entries of the feature matrix,
     ``grades`` the grade of each row.  Only features that clearly vary with the grade are
@@ -99,7 +100,7 @@ def fit_grades(
     mean = np.bincount(features, values, **size) / n
     deviation = np.sqrt(np.maximum(np.bincount(features, values**2, **size) / n - mean**2, 1e-18))
     correlation = np.abs(np.bincount(features, values * centred[rows], **size)) / n / deviation / centred.std()
-    used = np.flatnonzero((correlation > max(CORRELATION, ERRORS / n**0.5)) & (deviation > 1e-8))
+    used = np.flatnonzero((correlation > ERRORS / n**0.5) & (deviation > 1e-8))
     kept = np.isin(features, used)
     rows, place = rows[kept], np.searchsorted(used, features[kept])
     values = values[kept] / deviation[used][place]
@@ -120,11 +121,14 @@ def fit_grades(
         slope[len(used) :] = (np.bincount(grade, up, k)[:-1] - np.bincount(grade, down, k)[1:]) / n
         speed = 0.9 * speed + 0.1 * slope
         power = 0.99 * power + 0.01 * slope**2
-        point = point + 0.05 * (speed / (1 - 0.9**step)) / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
+        pace = 0.05 / (np.sqrt(power / (1 - 0.99**step)) + 1e-8)
+        point = point + pace * speed / (1 - 0.9**step)
+        shrunk = np.abs(point[: len(used)]) - pace[: len(used)] * SPARSITY * (upper + lower - 1).std() / n**0.5
+        point[: len(used)] = np.sign(point[: len(used)]) * np.maximum(shrunk, 0)
         point[len(used) :] = np.sort(point[len(used) :])
     weights = point[: len(used)] / deviation[used]
     return OrdinalModel(
-        tuple(map(float, levels)), tuple(map(float, point[len(used) :])), dict(zip(used.tolist(), weights.tolist())), density
+        tuple(map(float, levels)), tuple(map(float, point[len(used) :])), {x: w for x, w in zip(used.tolist(), weights.tolist()) if w}, density
     )
 
 

@@ -11,6 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from contentlens.operators import block_search
 from contentlens.operators import search as S
 from contentlens.operators.index import build_postings, to_search_documents
 from contentlens.operators.single_search import Request, open_index, search_one, write_index
@@ -211,3 +212,9 @@ def test_suggestions_begin_with_what_was_typed(spark):
         best = sorted((-n, p) for p, n in counts.items() if p.startswith(prefix))[:2]
         want += [(prefix, place, p, -n) for place, (n, p) in enumerate(best, 1)]
     assert got == sorted(want)
+
+
+def test_documents_and_keywords_in_several_parts_give_the_same_pages(spark, tables, monkeypatch):
+    for size in ("DOCUMENTS", "KEYWORDS", "REQUESTS"):
+        monkeypatch.setattr(block_search, size, {"DOCUMENTS": 25, "KEYWORDS": 4, "REQUESTS": 1}[size])
+    test_pages_and_totals_of_all_requests(spark, tables)

@@ -218,3 +218,24 @@ def test_documents_and_keywords_in_several_parts_give_the_same_pages(spark, tabl
     for size in ("DOCUMENTS", "KEYWORDS", "REQUESTS"):
         monkeypatch.setattr(block_search, size, {"DOCUMENTS": 25, "KEYWORDS": 4, "REQUESTS": 1}[size])
     test_pages_and_totals_of_all_requests(spark, tables)
+
+
+def test_equal_keywords_are_matched_once_and_answered_each(spark, tables, monkeypatch):
+    asked = spark.createDataFrame([(1, "Vista"), (2, "vista"), (3, "VISTA"), (4, " ")], "rk bigint, keyword string")
+    index = S.Index.of_catalog(tables[1])
+    matched = []
+
+    def watched(function):
+        def call(keywords, *rest, **options):
+            matched.append(keywords.count())
+            return function(keywords, *rest, **options)
+        return call
+
+    monkeypatch.setattr(S, "field_scores", watched(S.field_scores))
+    monkeypatch.setattr(S, "begun_terms", watched(S.begun_terms))
+    for match in (S.match_bm25, S.match_prefix):
+        found = {}
+        for r in match(asked, index).collect():
+            found.setdefault(r.rk, set()).add(tuple(r)[1:])
+        assert set(found) == {1, 2, 3} and found[1] == found[2] == found[3]
+    assert set(matched) == {1}

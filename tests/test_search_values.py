@@ -220,6 +220,21 @@ def test_documents_and_keywords_in_several_parts_give_the_same_pages(spark, tabl
     test_pages_and_totals_of_all_requests(spark, tables)
 
 
+def test_hits_beyond_a_page_are_counted_but_not_returned(spark, tables, monkeypatch):
+    returned = []
+
+    def watched(*inputs):
+        returned.append(block_search.find_hits(*inputs))
+        return returned[-1]
+
+    monkeypatch.setattr(S, "find_hits", watched)
+    _, catalog, requests = tables
+    S.answer(requests.where("request_id = 0"), catalog)
+    for_pages, for_totals = (hits.collect() for hits in returned)
+    assert sum(h.id is not None for h in for_pages) == 5
+    assert [(h.id, h.found) for h in for_totals] == [(None, len(expected(REQUESTS[0], tables[0])))]
+
+
 def test_equal_keywords_are_matched_once_and_answered_each(spark, tables, monkeypatch):
     asked = spark.createDataFrame([(1, "Vista"), (2, "vista"), (3, "VISTA"), (4, " ")], "rk bigint, keyword string")
     index = S.Index.of_catalog(tables[1])

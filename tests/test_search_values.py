@@ -254,3 +254,17 @@ def test_equal_keywords_are_matched_once_and_answered_each(spark, tables, monkey
             found.setdefault(r.rk, set()).add(tuple(r)[1:])
         assert set(found) == {1, 2, 3} and found[1] == found[2] == found[3]
     assert set(matched) == {1}
+
+
+def test_weighted_profile_with_documents_in_several_parts(spark, tables, monkeypatch):
+    monkeypatch.setattr(block_search, "DOCUMENTS", 25)
+    monkeypatch.setattr(block_search, "KEYWORDS", 4)
+    test_weighted_profile_answers_every_keyword_request(spark, tables)
+
+
+def test_bounded_listing_without_keywords(spark, tables):
+    _, catalog, requests = tables
+    bounded = requests.where("request_id = 13").withColumn("min_score", F.lit(20.0))
+    hits, _ = S.answer(bounded, catalog, kinds=("blank",))
+    want = expected((None, None, "Score", 1, 5, 20.0, None), tables[0])
+    assert [(h.id, h.relevance, h.total) for h in sorted(hits.collect(), key=lambda h: h.position)] == [(i, None, len(want)) for i, _ in want[:5]]

@@ -30,8 +30,11 @@ SHINGLE, PARAGRAPH, BANDS = 5, 36, 2
 PASSAGE, SIMILARITY = 50, 0.8
 #: Places that are compared in one go; keys with more are compared part by part.
 BLOCK_PLACES = 8192
-#: Places of a key from which pairs are first bounded by the word pairs they share, and the groups these are counted in.
-MANY_PLACES, GROUPS = 32, 1024
+#: Places of a key from which pairs are first bounded by what they share, the groups in which their pairs of
+#: neighbouring words are counted, and the slots for their words.
+MANY_PLACES, GROUPS, SLOTS = 32, 1024, 4096
+#: Marks of the words before and after a place, and of their pairs, of which one lies across the place.
+_WORD_SIDES, _PAIR_SIDES = (np.repeat(np.arange(len(n), dtype=np.uint64) << np.uint64(32), n) for n in ([PASSAGE, PASSAGE], [PASSAGE - 1, 1, PASSAGE - 1]))
 
 #: Worth of an aligned word and cost of every word, in whole numbers: a stretch is similar if its sum isn't negative.
 _GAIN, _COST = 9, 4
@@ -169,16 +172,47 @@ def _align(one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keep[whole], found[whole]
 
 
-def _pair_counts(around: np.ndarray) -> np.ndarray:
-    """How many pairs of neighbouring words each row has in each of GROUPS groups."""
-    one, two = around[:, :-1].astype(np.uint64), around[:, 1:].astype(np.uint64)
-    group = (mix(one << np.uint64(16) | two) % np.uint64(GROUPS)).astype(np.int64) + np.arange(len(around))[:, None] * GROUPS
-    counts = np.bincount(group[(one > 0) & (two > 0)], minlength=len(around) * GROUPS)
-    return counts.reshape(-1, GROUPS).astype(np.float32)
+class _Bounds:
+    """What the surroundings of a key's places can share at most, before and after the place."""
+
+    def __init__(self, around: np.ndarray):
+        row, words = np.arange(len(around))[:, None], around.astype(np.uint64)
+        one, two = words[:, :-1], words[:, 1:]
+        pairs = np.sort(np.where((one > 0) & (two > 0), _PAIR_SIDES | one << np.uint64(16) | two, np.uint64(0)), axis=1)
+        # A pair that repeats counts as another one each time, so that two rows share no more than the fewer of them.
+        at = np.arange(pairs.shape[1])
+        first = np.maximum.accumulate(np.where(np.diff(pairs, axis=1, prepend=np.uint64(0)) > 0, at, 0), axis=1)
+        groups = (mix(pairs | (at - first).astype(np.uint64) << np.uint64(40)) % np.uint64(GROUPS)).astype(np.int64) + row * GROUPS
+        self.pairs = np.bincount(groups[pairs > 0], minlength=len(around) * GROUPS).reshape(-1, GROUPS).astype(np.float32)
+        self.slots = (mix(words | _WORD_SIDES) % np.uint64(SLOTS - 1)).astype(np.int64) + 1
+        self.slots[around == 0] = 0
+        self.known = np.zeros((len(around), SLOTS), bool)
+        self.known[row, self.slots] = True
+        self.known[:, 0] = False
+
+    def may_match(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Whether rows ``one`` and ``two`` have enough words in common, far enough apart, to share a passage."""
+        kept = np.zeros(len(one), bool)
+        for at in range(0, len(one), 4096):
+            row = np.arange(at, min(at + 4096, len(one)))
+            own, reach = self._shared(one[row], two[row])
+            far = reach >= PASSAGE
+            row, own = row[far], own[far]
+            other, reach = self._shared(two[row], one[row])
+            kept[row] = (np.minimum(own, other).sum(axis=1) >= _LEAST_WORDS) & (reach >= PASSAGE)
+        return kept
+
+    def _shared(self, rows: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many words of each row its other one has on the same side, for both sides, and how far apart the outermost are."""
+        known = self.known[others[:, None], self.slots[rows]]
+        back, ahead = known[:, :PASSAGE], known[:, PASSAGE:]
+        counts = np.stack([back.sum(axis=1), ahead.sum(axis=1)], axis=1)
+        reach = np.where(counts > 0, PASSAGE - np.stack([back.argmax(axis=1), ahead[:, ::-1].argmax(axis=1)], axis=1), 0)
+        return counts, reach.sum(axis=1)
 
 
 def _candidates(
-    starts: np.ndarray, low: int, high: int, root: np.ndarray, doc_ids: np.ndarray, counts: dict[int, np.ndarray]
+    starts: np.ndarray, low: int, high: int, root: np.ndarray, doc_ids: np.ndarray, bounds: dict[int, _Bounds]
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of the low-th to high-th row of each block with later rows of it, unless connected or of one document."""
     sizes = np.diff(starts)
@@ -190,8 +224,9 @@ def _candidates(
         two = one + 1 + np.arange(len(one)) - np.repeat(np.cumsum(rest) - rest, rest)
         new = (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
         yield one[new], two[new]
-    for block, table in counts.items():
+    for block, bound in bounds.items():
         start, size = starts[block], sizes[block]
+        ids = doc_ids[start : start + size]
         for rank in range(low, min(high, size - 1), 256):
             ranks, roots = np.arange(rank, min(rank + 256, high, size - 1)), root[start : start + size]
             # Rows of the largest group need no comparison with each other.
@@ -200,10 +235,12 @@ def _candidates(
             for own, others in ((ranks[grouped[ranks]], np.flatnonzero(~grouped)), (ranks[~grouped[ranks]], np.arange(size))):
                 if not len(own) or not len(others):
                     continue
-                one, two = np.nonzero(table[own] @ table[others].T >= _LEAST_PAIRS)
-                one, two = own[one] + start, others[two] + start
-                new = (one < two) & (root[one] != root[two]) & (doc_ids[one] != doc_ids[two])
-                yield one[new], two[new]
+                one, two = np.nonzero(bound.pairs[own] @ bound.pairs[others].T >= _LEAST_PAIRS)
+                one, two = own[one], others[two]
+                new = (one < two) & (roots[one] != roots[two]) & (ids[one] != ids[two])
+                one, two = one[new], two[new]
+                near = bound.may_match(one, two)
+                yield one[near] + start, two[near] + start
 
 
 def _connect(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
@@ -220,11 +257,11 @@ def _compare_blocks(starts: np.ndarray, doc_ids: np.ndarray, around: np.ndarray)
     All pairs of a block are settled: compared, of one document, or connected by a chain of others.
     """
     root, sizes = np.arange(len(doc_ids)), np.diff(starts)
-    counts = {i: _pair_counts(around[starts[i] : starts[i + 1]]) for i in np.flatnonzero(sizes > MANY_PLACES)}
+    bounds = {i: _Bounds(around[starts[i] : starts[i + 1]]) for i in np.flatnonzero(sizes > MANY_PLACES)}
     ones, twos, stretches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, 4), np.int64)]
     low, high = 0, 1
     while low < sizes.max(initial=0) - 1:
-        for one, two in _candidates(starts, low, high, root, doc_ids, counts):
+        for one, two in _candidates(starts, low, high, root, doc_ids, bounds):
             for at in range(0, len(one), 512):
                 a, b = one[at : at + 512], two[at : at + 512]
                 new = root[a] != root[b]
@@ -309,7 +346,9 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     common = posted.groupBy("key").agg(
         F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.ceil(F.count("*") / BLOCK_PLACES).cast("int").alias("parts")
     ).where("low <> high")
-    matched = _match(_surroundings(docs, posted.join(common.select("key", "parts"), "key")))
+    # Written, so that the keys' shuffle files are gone before the texts are shuffled.
+    shared = written(posted.join(common.select("key", "parts"), "key"), "shared")
+    matched = _match(_surroundings(docs, shared))
 
     earlier = Window.partitionBy("doc_id").orderBy("first", "end", "link", "place").rowsBetween(Window.unboundedPreceding, -1)
     upto = Window.partitionBy("doc_id").orderBy("first", "end", "link", "place").rowsBetween(Window.unboundedPreceding, 0)

@@ -170,6 +170,20 @@ def test_passage_of_frequent_phrases_is_found_between_any_documents(spark):
     assert set(found) == {2, 3} and all(abs(x[0][0] - 70) <= 2 and x[0][2] == 2 for x in found.values())
 
 
+def test_short_runs_of_a_repeated_word_are_not_aligned_with_all_others(monkeypatch):
+    """Only runs of a passage's length can match; shorter ones between other words (all made up) are told apart before."""
+    rng = np.random.default_rng(5)
+    around = np.repeat(rng.permutation(np.arange(10, 610, dtype="<u2"))[:, None], 2 * passages.PASSAGE, axis=1)
+    long = np.arange(600) % 2 == 0
+    for row, run in zip(around, np.where(long, passages.PASSAGE, passages.PASSAGE - 4)):
+        row[passages.PASSAGE : passages.PASSAGE + run] = 7
+    align, compared = passages._align, []
+    monkeypatch.setattr(passages, "_align", lambda one, two: compared.append(len(one)) or align(one, two))
+    one, two, _ = passages._compare_blocks(np.array([0, 600]), np.arange(600), around)
+    assert set(one) | set(two) == set(np.flatnonzero(long))
+    assert sum(compared) < 10_000
+
+
 def test_passage_with_inserted_and_dropped_words_is_found(spark):
     rng = random.Random(12)
     rows = []

@@ -14,6 +14,7 @@ from contentlens.operators import history, read_side, reports, scorers
 from contentlens.operators.changes import compare_change_rules
 from contentlens.plans import monitoring_jobs as MJ
 from contentlens.session import child_names, load_table, state_root
+from contentlens.sources.catalog import CATALOG_COLUMNS
 
 
 @pytest.mark.parametrize("job, sql", [
@@ -83,6 +84,21 @@ def test_callers_bring_their_own_scorers(spark, sf0001):
     assert all(r.rank_change == 0 for r in got.values() if r.type != "podcast")
 
 
+def test_rows_are_scored_once_however_often_they_are_ranked(spark):
+    scored = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def rule(title):
+        scored.add(1)
+        return float(len(title))
+
+    values = {"id": F.col("id").cast("string"), "type": F.lit("video"), "title": F.repeat(F.lit("a"), F.col("id").cast("int"))}
+    catalog = spark.range(20).select(*(values.get(c, F.lit(None)).alias(c) for c in CATALOG_COLUMNS))
+    got = scorers.compare_scorers(catalog, {"video": lambda as_of: rule("title")}, {}).collect()
+    assert {int(r.id): r.rank_a for r in got} == {i: 20 - i for i in range(20)} and {r.rank_b for r in got} == {None}
+    assert scored.value == 20
+
+
 def test_change_rules_compare_the_callers_fields(spark):
     old = {"type": "video", "title": "A", "views": 1, "likes": None}
     rows = [("same", "None", {}), ("views", "Updated", {"views": 2}), ("title", "Updated", {"title": "a"}), ("new", "Created", {})]

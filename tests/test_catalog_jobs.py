@@ -36,3 +36,8 @@ def test_matches_expected_sql(spark, folder, name, job, sql):
 
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_drifted_scores_are_read_from_what_was_written(spark, sf0001):
+    files = J.rescore_drifted(spark, sf0001).inputFiles()
+    assert files and not any("content_catalog" in f for f in files)

@@ -292,3 +292,8 @@ def test_feed_jobs_match_expected_sql(spark, folder, name, job, sql):
 
     data_dir = os.path.join(data_root(), folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_upsert_does_not_parse_pages_again(spark, sf0001):
+    files = FJ.upsert_catalog(spark, sf0001).inputFiles()
+    assert any("content_catalog" in f for f in files) and not any("_feed.parquet" in f for f in files)

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from contentlens.operators import block_search
+from contentlens.operators import index as index_tables
 from contentlens.operators import search as S
 from contentlens.operators.index import build_postings, to_search_documents
 from contentlens.operators.single_search import Request, open_index, search_one, write_index
@@ -268,3 +269,12 @@ def test_bounded_listing_without_keywords(spark, tables):
     hits, _ = S.answer(bounded, catalog, kinds=("blank",))
     want = expected((None, None, "Score", 1, 5, 20.0, None), tables[0])
     assert [(h.id, h.relevance, h.total) for h in sorted(hits.collect(), key=lambda h: h.position)] == [(i, None, len(want)) for i, _ in want[:5]]
+
+
+def test_postings_of_a_document_are_counted_in_one_of_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(index_tables, "TASK_DOCUMENTS", 10)
+    docs = spark.createDataFrame([(f"d{i}", "river vista river garden") for i in range(60)], "id string, title string")
+    rows = build_postings(docs, ("title",)).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((r.id, r.term, r.tf, r.dl) for r in rows) == sorted(
+        (f"d{i}", term, tf, 4) for i in range(60) for term, tf in (("garden", 1), ("river", 2), ("vista", 1)))
+    assert len({r.task for r in rows}) > 1 and len({(r.id, r.task) for r in rows}) == 60

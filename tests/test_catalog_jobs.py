@@ -41,3 +41,8 @@ def test_matches_expected_sql(spark, folder, name, job, sql):
 def test_drifted_scores_are_read_from_what_was_written(spark, sf0001):
     files = J.rescore_drifted(spark, sf0001).inputFiles()
     assert files and not any("content_catalog" in f for f in files)
+
+
+def test_stored_metrics_are_parsed_once_a_row(spark, sf0001):
+    plan = J.read_catalog(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1

@@ -278,3 +278,22 @@ def test_postings_of_a_document_are_counted_in_one_of_many_tasks(spark, monkeypa
     assert sorted((r.id, r.term, r.tf, r.dl) for r in rows) == sorted(
         (f"d{i}", term, tf, 4) for i in range(60) for term, tf in (("garden", 1), ("river", 2), ("vista", 1)))
     assert len({r.task for r in rows}) > 1 and len({(r.id, r.task) for r in rows}) == 60
+
+
+@pytest.mark.parametrize("frequent", [1, 64])
+def test_totals_need_no_scores_of_matches(spark, monkeypatch, frequent):
+    monkeypatch.setattr(block_search, "FREQUENT", frequent)
+    rng = random.Random(7)
+    docs = [(str(i), rng.choice(["video", "article", "other", None]), rng.choice([None, *range(9)]), rng.sample("abcdef", 2)) for i in range(300)]
+    asked = [(i, i % 5, i % 5 == 4, rng.choice([None, "video", "article"]), rng.choice([None, 2.0, 3.5]), rng.choice([None, 6.0, float("nan")]))
+             for i in range(60)]
+    terms = {0: "a", 1: "bc", 2: "z", 3: "fz", 4: ""}
+    catalog = spark.createDataFrame([d[:3] for d in docs], "id string, type string, score int")
+    postings = spark.createDataFrame([(d[0], "title", t) for d in docs for t in d[3]], "id string, field string, term string")
+    clauses = spark.createDataFrame([(k, "title", t) for k, ts in terms.items() for t in ts], "kw long, field string, term string")
+    requests = spark.createDataFrame(asked, "rk long, kw long, everything boolean, type_filter string, min_score double, max_score double")
+    got = {r.rk: r.found for r in block_search.find_hits(requests, clauses, catalog, postings, True).collect()}
+    assert got == {rk: sum(
+        (everything or bool({*terms[kw]} & {*words})) and kind in (None, of) and (low is None or score is not None and score >= low)
+        and (high is None or score is not None and not score > high) for _, of, score, words in docs)
+        for rk, kw, everything, kind, low, high in asked}

@@ -297,3 +297,18 @@ def test_totals_need_no_scores_of_matches(spark, monkeypatch, frequent):
         (everything or bool({*terms[kw]} & {*words})) and kind in (None, of) and (low is None or score is not None and score >= low)
         and (high is None or score is not None and not score > high) for _, of, score, words in docs)
         for rk, kw, everything, kind, low, high in asked}
+
+
+def test_many_matches_are_added_up_in_many_tasks(spark, tables, monkeypatch):
+    asked = spark.createDataFrame([(1, "vista river"), (2, "garden")], "rk bigint, keyword string")
+    tasks = []
+
+    def watched(*inputs, spread=S.spread_by_id):
+        out = spread(*inputs)
+        tasks.append(out.rdd.getNumPartitions())
+        return out
+
+    monkeypatch.setattr(S, "TASK_MATCHES", 2, raising=False)
+    monkeypatch.setattr(S, "spread_by_id", watched)
+    found = S.match_bm25(asked, S.Index.of_catalog(tables[1], ("title",))).count()
+    assert found > 20 and tasks[0] * 2 >= found

@@ -312,3 +312,20 @@ def test_many_matches_are_added_up_in_many_tasks(spark, tables, monkeypatch):
     monkeypatch.setattr(S, "spread_by_id", watched)
     found = S.match_bm25(asked, S.Index.of_catalog(tables[1], ("title",))).count()
     assert found > 20 and tasks[0] * 2 >= found
+
+
+def test_weighted_profile_ranks_a_keyword_once_for_all_its_pages(spark, tables, monkeypatch):
+    asked = []
+
+    def watched(requests, *rest):
+        asked.extend(requests.collect())
+        return block_search.find_hits(requests, *rest)
+
+    monkeypatch.setattr(S, "find_hits", watched)
+    _, catalog, requests = tables
+    pages = requests.where("request_id = 0").drop("page", "request_id").crossJoin(
+        spark.createDataFrame([(1, 1), (2, 2), (3, 2)], "request_id bigint, page int"))
+    index = S.Index(build_postings(to_search_documents(catalog), tuple(S.FIELD_WEIGHTS)))
+    got = S.answer_weighted(pages.withColumn("page_size", F.lit(3)), catalog, index).collect()
+    assert [r["last"] for r in asked] == [6]
+    assert sorted((r.request_id, r.position) for r in got) == [(1, 1), (1, 2), (1, 3), *((i, p) for i in (2, 3) for p in (4, 5, 6))]

@@ -329,3 +329,10 @@ def test_weighted_profile_ranks_a_keyword_once_for_all_its_pages(spark, tables,
     got = S.answer_weighted(pages.withColumn("page_size", F.lit(3)), catalog, index).collect()
     assert [r["last"] for r in asked] == [6]
     assert sorted((r.request_id, r.position) for r in got) == [(1, 1), (1, 2), (1, 3), *((i, p) for i in (2, 3) for p in (4, 5, 6))]
+
+
+def test_search_gaps_check_the_requests_once(spark, tables, scratch):
+    _, catalog, requests = tables
+    requests.write.parquet(f"{scratch}/requests")
+    gaps = S.report_search_gaps(spark.read.parquet(f"{scratch}/requests"), catalog, S.Index.of_catalog(catalog))
+    assert not gaps.inputFiles()  # the plan reads the checked requests instead
